@@ -39,7 +39,7 @@ def normalize_name_py(value: str | None) -> str | None:
     if value is None:
         return None
     text = re.sub(r"\s+", " ", unicodedata.normalize("NFC", value)).strip().casefold()
-    return unicodedata.normalize("NFC", text) or None
+    return text or None
 
 
 @F.pandas_udf(T.StringType())

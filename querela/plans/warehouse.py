@@ -71,7 +71,7 @@ def register_tables(spark: SparkSession, namespace: str, paths: dict[str, str])
 
 
 def publish_marts(spark: SparkSession, star: PublishedStar, namespace: str,
-                  gold_namespace: str | None = None) -> dict[str, str]:
+                  gold_namespace: str | None = None, reset: bool = True) -> dict[str, str]:
     """Reset the mart namespace and publish the three marts as views over the star.
 
     Views recompute on every read, so they always reflect the stored star.
@@ -79,7 +79,8 @@ def publish_marts(spark: SparkSession, star: PublishedStar, namespace: str,
     """
     gold = gold_namespace or f"{namespace}_gold"
     tables = register_tables(spark, gold, star.paths)
-    reset_namespace(spark, namespace)
+    if reset:
+        reset_namespace(spark, namespace)
     refs = {"fact": tables["fact_complaints"], **{n: tables[n] for n in DIMENSIONS}}
     views = {}
     for name in mart_plans.MART_SQL:
@@ -113,3 +114,145 @@ def _dimension_sizes(tables: dict[str, DataFrame]) -> dict[str, int]:
     counts = reduce(DataFrame.unionByName, [
         tables[n].agg(F.count(F.lit(1)).alias("n")).select(F.lit(n).alias("t"), "n") for n in names])
     return {r["t"]: int(r["n"]) for r in counts.collect()}
+
+
+# --------------------------------------------------------------------------- silver loads
+
+def write_silver(rows: DataFrame, path: str) -> None:
+    """Write every record to the silver Parquet table (replacing it)."""
+    rows.write.mode("overwrite").parquet(path)
+
+
+def write_partitioned_silver(rows: DataFrame, path: str) -> None:
+    """Write silver partitioned by opening year and month (undated rows in a NULL partition).
+
+    A rebalance on the partition columns lets adaptive execution split a
+    busy month over several tasks and merge quiet months, so files stay
+    reasonably sized without one task writing a whole hot month.
+    """
+    from querela.functions import parse_day
+
+    day = parse_day("opened_at")
+    tagged = rows.withColumns({"opened_year": F.year(day).cast("long"), "opened_month": F.month(day).cast("long")})
+    (tagged.hint("rebalance", "opened_year", "opened_month")
+           .write.mode("overwrite").partitionBy("opened_year", "opened_month").parquet(path))
+
+
+def partition_row_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Rows stored per (opened_year, opened_month) partition of a partitioned silver."""
+    stored = spark.read.parquet(path)
+    return stored.groupBy("opened_year", "opened_month").agg(F.count(F.lit(1)).alias("row_count")).select(
+        F.col("opened_year").cast("long").alias("opened_year"), F.col("opened_month").cast("long").alias("opened_month"),
+        "row_count")
+
+
+LOAD_LOG_SCHEMA = "source_file string, appended bigint, skipped_reloads bigint, offer bigint"
+
+
+def append_new_deliveries(spark: SparkSession, offered: DataFrame, silver_path: str, log_path: str,
+                          offer: int) -> None:
+    """Append offered deliveries to silver once; repeats are logged and skipped.
+
+    Silver is partitioned by ``source_file`` and written with dynamic
+    partition overwrite, so a delivery lands in its own partition: a crash
+    between the data write and the log write leaves an unlogged partition
+    that the next offer rewrites in place instead of duplicating.  Existing
+    partitions are never touched.
+    """
+    log = spark.read.schema(LOAD_LOG_SCHEMA).parquet(log_path) if _exists(spark, log_path) else \
+        spark.createDataFrame([], LOAD_LOG_SCHEMA)
+    loaded = log.where(F.col("appended") > 0).select("source_file").distinct()
+    per_file = offered.groupBy("source_file").agg(F.count(F.lit(1)).alias("n"))
+    fresh = per_file.join(loaded, "source_file", "left_anti")
+    new_rows = offered.join(fresh.select("source_file"), "source_file", "left_semi")
+    (new_rows.select(*[c for c in offered.columns if c != "source_file"], "source_file")
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("source_file").parquet(silver_path))
+    entries = (per_file.join(fresh.select("source_file", F.lit(True).alias("_new")), "source_file", "left")
+               .select("source_file",
+                       F.when(F.col("_new"), F.col("n")).otherwise(0).cast("long").alias("appended"),
+                       F.when(F.col("_new"), 0).otherwise(1).cast("long").alias("skipped_reloads"),
+                       F.lit(offer).cast("long").alias("offer")))
+    entries.write.mode("append").parquet(log_path)
+
+
+def load_log_summary(spark: SparkSession, log_path: str) -> DataFrame:
+    log = spark.read.schema(LOAD_LOG_SCHEMA).parquet(log_path)
+    return log.groupBy("source_file").agg(F.sum("appended").cast("long").alias("appended"),
+                                          F.sum("skipped_reloads").cast("long").alias("skipped_reloads"))
+
+
+def read_appended_silver(spark: SparkSession, silver_path: str, columns: list[str]) -> DataFrame:
+    return spark.read.parquet(silver_path).select(*columns)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)
+
+
+# --------------------------------------------------------------------------- stable keys
+
+def extend_dimension(spark: SparkSession, dim_path: str, batch_rows: DataFrame, natural_key: list[str],
+                     key_col: str, load_id: int, order_col: str = "src_order") -> None:
+    """Append values first seen in this batch with keys after the current maximum.
+
+    Existing rows are never rewritten, so no key is ever renumbered.  New
+    values are numbered by their first ``order_col`` within the batch.
+    """
+    from querela.operators.numbering import number_rows
+
+    firsts = batch_rows.groupBy(*natural_key).agg(F.min(order_col).alias("first_seen"))
+    offset = 0
+    if _exists(spark, dim_path):
+        existing = spark.read.parquet(dim_path)
+        cond = None
+        for k in natural_key:
+            c = firsts[k].eqNullSafe(existing[k])
+            cond = c if cond is None else cond & c
+        firsts = firsts.join(existing, cond, "left_anti")
+        offset = existing.agg(F.max(key_col)).collect()[0][0] or 0
+    numbered = number_rows(firsts, "first_seen", key_col)
+    new_rows = numbered.frame.select((F.col(key_col) + F.lit(offset)).cast("long").alias(key_col), *natural_key,
+                                     F.lit(load_id).cast("long").alias("first_load"))
+    new_rows.write.mode("append").parquet(dim_path)
+    numbered.release()
+
+
+# --------------------------------------------------------------------------- full refresh
+
+def refresh_warehouse(spark: SparkSession, csv_paths: str | list[str], warehouse_dir: str, mart_namespace: str,
+                      sep: str = ";", encoding: str = "UTF-8", null_value: str | None = None) -> DataFrame:
+    """Delivered CSV -> silver -> checked star -> wide table -> mart views.
+
+    Each stage reads the previous stage's stored output, so a failure stops
+    the run before anything later is written.  Returns the row count of
+    every produced object.
+    """
+    from querela.schema import COMPLAINT_SCHEMA
+    from querela.sources.csv_intake import read_delivered_csv
+
+    base = warehouse_dir.rstrip("/")
+    silver_path = f"{base}/silver/complaints"
+    write_silver(read_delivered_csv(spark, csv_paths, COMPLAINT_SCHEMA, sep=sep, encoding=encoding,
+                                         null_value=null_value), silver_path)
+    silver = spark.read.parquet(silver_path)
+    star = StarBuilder(silver)
+    published = publish_star(spark, star, f"{base}/gold", mode="overwrite")
+    star.release()
+    reset_namespace(spark, mart_namespace)
+    wide_name = replace_wide_table(spark, published, mart_namespace, f"{base}/mart/wide_table")
+    views = publish_marts(spark, published, mart_namespace, reset=False)
+    objects = {"silver": None, **{n: None for n in STAR_TABLES}, "wide_table": wide_name, **views}
+    parts = []
+    for name, ref in objects.items():
+        if name == "silver":
+            df = spark.read.parquet(silver_path)
+        elif ref is None:
+            df = published.table(name)
+        else:
+            df = spark.table(ref)
+        parts.append(df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("object_name"), "row_count"))
+    return reduce(DataFrame.unionByName, parts)

@@ -81,8 +81,8 @@ def clean_silver(rows: DataFrame) -> DataFrame:
 
 
 def blank_to_null_tidy(column: str) -> Column:
-    tidy = tidy_text(column)
-    return F.when(tidy == "-", F.lit(None).cast("string")).otherwise(tidy)
+    """Tidy text with both '' and the placeholder '-' as NULL (the regex runs once)."""
+    return F.nullif(tidy_text(column), F.lit("-"))
 
 
 QUARANTINE_REASONS = ("bad_opened_at", "missing_company", "bad_response_days")

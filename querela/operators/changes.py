@@ -7,9 +7,11 @@ case number (``protocol``); time order within a case is (time, update_id).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from querela.operators.numbering import number_rows
+
 STATE_FIELDS = ["status", "evaluation", "answered", "closed_at", "rating", "response_days"]
 STATE_COLUMNS = ["protocol", "company", *STATE_FIELDS, "last_changed_at", "updates_applied"]
 
@@ -96,8 +98,30 @@ def status_events(rows: DataFrame, updates: DataFrame) -> DataFrame:
     return base.unionByName(msgs)
 
 
-def _case_order() -> Window:
-    return Window.partitionBy("protocol").orderBy("at", "kind", "update_id")
+_EVENT_ORDER = ["protocol", "at", "kind", "update_id"]
+
+
+def _positioned(events: DataFrame) -> DataFrame:
+    """Events with a global position ``_g`` in (case, time, kind, update_id) order.
+
+    The numbering range-partitions on the full sort key, so the events of one
+    very busy case are spread over several tasks instead of one.
+    """
+    return number_rows(events, _EVENT_ORDER, "_g").frame
+
+
+def _with_previous(df: DataFrame, pos: str, fields: list[str]) -> DataFrame:
+    """Attach the previous row's fields (``_prev_*``) when it belongs to the same case.
+
+    A self-join on position - 1: the key is unique, so it balances whatever
+    the case sizes are.
+    """
+    prev = df.select((F.col(pos) + 1).alias(pos), F.col("protocol").alias("_prev_protocol"),
+                     *[F.col(f).alias(f"_prev_{f}") for f in fields])
+    joined = df.join(prev, pos, "left")
+    same = F.col("_prev_protocol") == F.col("protocol")
+    return joined.select(*df.columns, F.coalesce(same, F.lit(False)).alias("_has_prev"),
+                         *[F.when(same, F.col(f"_prev_{f}")).alias(f"_prev_{f}") for f in fields])
 
 
 def status_history(rows: DataFrame, updates: DataFrame) -> DataFrame:
@@ -105,24 +129,29 @@ def status_history(rows: DataFrame, updates: DataFrame) -> DataFrame:
 
     An event repeating the previous status is dropped (comparing with the
     immediately previous event is the same as comparing with the previous
-    kept one, since a dropped event equals it).
+    kept one, since a dropped event equals it).  Versions and validity ends
+    come from positions among the kept events; no step needs a whole case in
+    one task.
     """
-    w = _case_order()
-    events = status_events(rows, updates)
-    flagged = events.withColumn("_keep", (F.row_number().over(w) == 1) | ~F.col("status").eqNullSafe(F.lag("status").over(w)))
-    kept = flagged.where("_keep")
-    nxt = F.lead("at").over(w)
-    return kept.select("protocol", F.row_number().over(w).cast("long").alias("version"), "status",
-                       F.col("at").alias("valid_from"), nxt.alias("valid_to"), nxt.isNull().alias("is_current"))
+    events = _with_previous(_positioned(status_events(rows, updates)), "_g", ["status"])
+    kept = events.where(~F.col("_has_prev") | ~F.col("status").eqNullSafe(F.col("_prev_status")))
+    numbered = number_rows(kept.select("protocol", "at", "status", "_g"), "_g", "_k").frame
+    first = numbered.groupBy("protocol").agg(F.min("_k").alias("_first"))
+    nxt = numbered.select((F.col("_k") - 1).alias("_k"), F.col("protocol").alias("_next_protocol"),
+                          F.col("at").alias("_next_at"))
+    out = numbered.join(first, "protocol").join(nxt, "_k", "left")
+    valid_to = F.when(F.col("_next_protocol") == F.col("protocol"), F.col("_next_at"))
+    return out.select("protocol", (F.col("_k") - F.col("_first") + 1).cast("long").alias("version"), "status",
+                      F.col("at").alias("valid_from"), valid_to.alias("valid_to"), valid_to.isNull().alias("is_current"))
 
 
 def reopened_cases(rows: DataFrame, updates: DataFrame) -> DataFrame:
     """Cases whose status went from closed back to not closed, with the step count."""
-    w = _case_order()
     closed = F.coalesce(F.upper(F.trim(F.col("status"))).startswith("CLOSED"), F.lit(False))
-    events = status_events(rows, updates).withColumn("_closed", closed)
-    steps = events.withColumn("_reopen", F.lag("_closed").over(w) & ~F.col("_closed"))
+    events = _positioned(status_events(rows, updates).withColumn("_closed", closed))
+    steps = _with_previous(events, "_g", ["_closed"])
+    reopen = F.col("_has_prev") & F.col("_prev__closed") & ~F.col("_closed")
     per_case = steps.groupBy("protocol").agg(
-        F.count_if(F.col("_reopen")).alias("reopenings"),
+        F.count_if(reopen).alias("reopenings"),
         F.max(F.struct("at", "kind", "update_id", "status")).alias("_last"))
     return per_case.where(F.col("reopenings") > 0).select("protocol", "reopenings", F.col("_last.status").alias("last_status"))

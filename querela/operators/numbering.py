@@ -33,9 +33,10 @@ class Numbered:
         self.cached.unpersist()
 
 
-def number_rows(df: DataFrame, order_col: str, id_col: str, ranges: int | None = None,
+def number_rows(df: DataFrame, order_col: str | list[str], id_col: str, ranges: int | None = None,
                 storage: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> Numbered:
-    """Add ``id_col`` = 1..N following ascending ``order_col`` (unique, non-null).
+    """Add ``id_col`` = 1..N following ascending ``order_col`` (one column or several;
+    together unique; NULLs sort first).
 
     The range-partitioned frame is persisted so that the count pass and the
     numbering pass see the same ranges; if an executor is lost its blocks are
@@ -43,8 +44,9 @@ def number_rows(df: DataFrame, order_col: str, id_col: str, ranges: int | None =
     """
     spark = df.sparkSession
     n = ranges or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ranged = (df.repartitionByRange(n, F.col(order_col))
-                .sortWithinPartitions(order_col)
+    order = [order_col] if isinstance(order_col, str) else list(order_col)
+    ranged = (df.repartitionByRange(n, *[F.col(c) for c in order])
+                .sortWithinPartitions(*order)
                 .withColumn("_pos", F.monotonically_increasing_id())
                 .persist(storage))
     sizes = (ranged.groupBy(F.shiftright("_pos", _LOCAL_BITS).alias("_range"))

@@ -7,10 +7,12 @@ Each statement reads the delivered tables as views named after them
 
 from __future__ import annotations
 
+from querela.jobs import steps_reference
 from querela.operators import changes_reference, cleaning_reference, conform_reference
 from querela.plans import reports_reference, star_reference
 
-_MODULES = (star_reference, reports_reference, cleaning_reference, conform_reference, changes_reference)
+_MODULES = (star_reference, reports_reference, cleaning_reference, conform_reference, changes_reference,
+            steps_reference)
 
 
 def all_reference_sql() -> dict[str, str]:

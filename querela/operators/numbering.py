@@ -20,6 +20,41 @@ from pyspark.sql import functions as F
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 _LOCAL_MASK = (1 << _LOCAL_BITS) - 1
 
+# Target size of one numbered range; the range count grows with the input.
+RANGE_TARGET_BYTES = 256 * 1024 * 1024
+MAX_RANGES = 1 << 16
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of a frame (file sizes for scans, propagated through the plan).
+
+    Through joins the propagated figure can be far too large; use
+    :func:`input_bytes` to size work by what is actually read.
+    """
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return 0
+
+
+def input_bytes(df: DataFrame) -> int:
+    """Total size of the plan's leaf inputs (file sizes of the scanned tables, cached data)."""
+    try:
+        leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+        return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
+    except Exception:
+        return 0
+
+
+def ranges_for(df: DataFrame, target_bytes: int = RANGE_TARGET_BYTES) -> int:
+    """Number of ranges: the shuffle-partition setting, or more when the input is larger.
+
+    Each range is sorted and numbered by one task, so the count is chosen to
+    keep a range near ``target_bytes`` whatever the table size.
+    """
+    base = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return max(base, min(-(-input_bytes(df) // target_bytes), MAX_RANGES))
+
 
 @dataclass
 class Numbered:
@@ -42,8 +77,7 @@ def number_rows(df: DataFrame, order_col: str | list[str], id_col: str, ranges:
     numbering pass see the same ranges; if an executor is lost its blocks are
     recomputed from the same shuffle, so positions stay stable.
     """
-    spark = df.sparkSession
-    n = ranges or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    n = ranges or ranges_for(df)
     order = [order_col] if isinstance(order_col, str) else list(order_col)
     ranged = (df.repartitionByRange(n, *[F.col(c) for c in order])
                 .sortWithinPartitions(*order)

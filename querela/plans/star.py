@@ -16,12 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from querela.functions import date_key, date_key_or_missing, iso_date, parse_day
-from querela.operators.numbering import Numbered, null_safe_match, number_by_first_appearance, number_rows
+from querela.operators.numbering import Numbered, estimated_bytes, number_by_first_appearance, number_rows
 from querela.schema import COMPANY_KEY, FACT_MEASURES, LOCATION_KEY, PROBLEM_KEY, STATUS_KEY
 
-# Largest dimension (in rows) that lookups ship whole to every task.  Above
-# it the lookup is a shuffled join, with adaptive skew splitting.
-BROADCAST_ROWS = 2_000_000
+# Largest dimension that lookups ship whole to every task: at most this many
+# rows *and* at most BROADCAST_BYTES by Catalyst's size estimate.  Above it
+# the lookup is a shuffled join, with adaptive skew splitting.
+BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 256 * 1024 * 1024
 
 FACT_COLUMNS = ["complaint_id", "company_id", "status_id", "location_id", "problem_id",
                 "opened_key", "closed_key"] + FACT_MEASURES
@@ -98,7 +100,7 @@ def lookup_key(facts: DataFrame, dim: DataFrame, spec: DimensionSpec, dim_rows:
                broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Left-join a dimension key onto fact rows by null-safe natural key."""
     renamed = dim.select(spec.key, *[F.col(k).alias(f"_dim_{k}") for k in spec.natural_key])
-    if dim_rows <= broadcast_rows:
+    if dim_rows <= broadcast_rows and estimated_bytes(renamed) <= BROADCAST_BYTES:
         renamed = F.broadcast(renamed)
     cond = None
     for k in spec.natural_key:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from querela.operators.quality import star_checks
 from querela.plans import marts as mart_plans
 from querela.plans.star import DIMENSIONS, StarBuilder, wide_table
-from querela.plans.warehouse import publish_marts, publish_star, view_row_counts
+from querela.plans.warehouse import publish_marts, publish_star, replace_wide_table, view_row_counts
 from querela.session import fresh_dir, shared_work_dir
 from querela.sources.tables import complaint_rows
 
@@ -47,16 +47,15 @@ def star_integrity_checks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def wide_table_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build the star, replace the wide table in a fresh mart namespace, return it."""
+    """Build the star, replace the wide table in a mart namespace, return it by name."""
     star = _star(spark, source_dir)
     work = fresh_dir(shared_work_dir(spark, create_if_unset=True), "wide")
     tables = star.tables()
-    rows = {n: star.dimension_rows(n) for n in DIMENSIONS}
+    rows = {n: star.dimension_rows(n) for n in [*DIMENSIONS, "dim_calendar"]}
     wide = wide_table(tables["fact_complaints"], tables, rows)
-    path = f"{work}/wide_table"
-    wide.write.mode("overwrite").parquet(path)
+    name = replace_wide_table(spark, wide, _namespace("mart"), f"{work}/wide_table")
     star.release()
-    return spark.read.parquet(path)
+    return spark.table(name)
 
 
 def _mart(spark: SparkSession, source_dir: str, name: str) -> DataFrame:

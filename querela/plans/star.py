@@ -132,9 +132,15 @@ class StarBuilder:
         return self._numbered[name].frame
 
     def dimension_rows(self, name: str) -> int:
+        if name == "dim_calendar":
+            return self._calendar_rows
         self.dimension(name)
         return self._numbered[name].rows
 
+    @cached_property
+    def _calendar_rows(self) -> int:
+        return self.dim_calendar.count()
+
     @cached_property
     def dim_calendar(self) -> DataFrame:
         return build_dim_calendar(self.rows).orderBy("date_key")

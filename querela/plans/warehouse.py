@@ -96,10 +96,8 @@ def view_row_counts(spark: SparkSession, views: dict[str, str]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def replace_wide_table(spark: SparkSession, star: PublishedStar, namespace: str, path: str) -> str:
-    """Write (replacing) the wide table and register it in ``namespace``."""
-    tables = {name: star.table(name) for name in STAR_TABLES}
-    wide = wide_table(tables["fact_complaints"], tables, _dimension_sizes(tables))
+def replace_wide_table(spark: SparkSession, wide: DataFrame, namespace: str, path: str) -> str:
+    """Write (replacing) the wide table at ``path`` and register it in ``namespace``."""
     wide.write.mode("overwrite").parquet(path)
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
     qualified = f"`{namespace}`.`wide_table`"
@@ -108,6 +106,12 @@ def replace_wide_table(spark: SparkSession, star: PublishedStar, namespace: str,
     return qualified
 
 
+def wide_from_published(star: PublishedStar) -> DataFrame:
+    """The wide table over stored star tables (dimension sizes read from the stored files)."""
+    tables = {name: star.table(name) for name in STAR_TABLES}
+    return wide_table(tables["fact_complaints"], tables, _dimension_sizes(tables))
+
+
 def _dimension_sizes(tables: dict[str, DataFrame]) -> dict[str, int]:
     """Row counts of the stored dimensions (Parquet footers make this cheap)."""
     names = [*DIMENSIONS, "dim_calendar"]
@@ -243,7 +247,7 @@ def refresh_warehouse(spark: SparkSession, csv_paths: str | list[str], warehouse
     published = publish_star(spark, star, f"{base}/gold", mode="overwrite")
     star.release()
     reset_namespace(spark, mart_namespace)
-    wide_name = replace_wide_table(spark, published, mart_namespace, f"{base}/mart/wide_table")
+    wide_name = replace_wide_table(spark, wide_from_published(published), mart_namespace, f"{base}/mart/wide_table")
     views = publish_marts(spark, published, mart_namespace, reset=False)
     objects = {"silver": None, **{n: None for n in STAR_TABLES}, "wide_table": wide_name, **views}
     parts = []

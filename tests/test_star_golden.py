@@ -54,7 +54,7 @@ def test_fact(star):
 
 def test_wide_table(star):
     tables = star.tables()
-    wide = wide_table(tables["fact_complaints"], tables, {n: star.dimension_rows(n) for n in DIMENSIONS})
+    wide = wide_table(tables["fact_complaints"], tables, {n: star.dimension_rows(n) for n in [*DIMENSIONS, "dim_calendar"]})
     assert len(wide.columns) == 34
     rows = {r["complaint_id"]: r for r in wide.collect()}
     assert len(rows) == 8

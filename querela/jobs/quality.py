@@ -96,3 +96,7 @@ def upsert_complaint_state(spark: SparkSession, source_dir: str) -> DataFrame:
     state, applied = changes.merge_changes(changes.base_state(rows), updates)
     state_again, _ = changes.merge_changes(state, updates, applied)
     return changes.public_state(state_again)
+
+
+def complaints_per_capita(spark: SparkSession, source_dir: str) -> DataFrame:
+    return conform.complaints_per_capita(complaint_rows(spark, source_dir), municipalities(spark, source_dir))

@@ -150,3 +150,7 @@ def complete_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def company_manager_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.company_manager_bridge(complaint_rows(spark, source_dir))
+
+
+def status_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.status_mix(complaint_rows(spark, source_dir))

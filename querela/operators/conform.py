@@ -84,3 +84,18 @@ def company_segment_volume(rows: DataFrame, registry: DataFrame) -> DataFrame:
     mapped = yearly.join(mapping, yearly["company"].eqNullSafe(mapping["company"]), "left").drop(mapping["company"])
     with_segment = mapped.join(registry.select("registry_id", "segment"), "registry_id", "left")
     return with_segment.groupBy("segment", "opened_year").agg(F.sum("n").cast("long").alias("complaints"))
+
+
+def complaints_per_capita(rows: DataFrame, municipalities: DataFrame) -> DataFrame:
+    """Complaints per 100,000 inhabitants for each matched municipality.
+
+    Complaint rows are first reduced to (state, city) counts and conformed
+    to the municipality list; only municipalities with a known population
+    appear.  The rate is rounded to 2 decimals, halves away from zero.
+    """
+    matched = conform_locations(rows, municipalities).where(F.col("municipality_id").isNotNull())
+    per_city = matched.groupBy("municipality_id").agg(F.sum("complaints").cast("long").alias("complaints"))
+    ref = municipalities.select("municipality_id", "state", "city", "population").where(F.col("population") > 0)
+    return per_city.join(ref, "municipality_id").select(
+        "municipality_id", "state", "city", "population", "complaints",
+        F.round(F.lit(100_000.0) * F.col("complaints") / F.col("population"), 2).alias("per_100k"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from querela.sql_rules import answered, mean, number, opened, pct
+from querela.sql_rules import answered, mean, number, opened, pct, ratio
 
 
 def _norm(c: str) -> str:
@@ -37,3 +37,13 @@ SELECT g.segment, r.oy AS opened_year, count(*) AS complaints
 FROM r LEFT JOIN reg ON {_norm('r.company')} = reg.k LEFT JOIN company_registry g ON g.registry_id = reg.registry_id
 GROUP BY g.segment, r.oy
 """
+
+COMPLAINTS_PER_CAPITA_SQL = f"""
+WITH c AS (SELECT state, city, count(*) AS complaints FROM complaint_rows GROUP BY state, city),
+m AS (SELECT {_norm('state')} AS s, {_norm('city')} AS ci, min(municipality_id) AS municipality_id FROM municipalities GROUP BY 1, 2),
+x AS (SELECT m.municipality_id, sum(c.complaints) AS complaints FROM c JOIN m ON {_norm('c.state')} = m.s AND {_norm('c.city')} = m.ci
+      GROUP BY m.municipality_id)
+SELECT x.municipality_id, g.state, g.city, g.population, CAST(x.complaints AS BIGINT) AS complaints,
+       {ratio('x.complaints', 'g.population', 100000, 2)} AS per_100k
+FROM x JOIN municipalities g USING (municipality_id) WHERE g.population > 0
+"""

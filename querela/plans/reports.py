@@ -387,3 +387,14 @@ def company_manager_bridge(rows: DataFrame) -> DataFrame:
     first_of_company = F.min("first_src_order").over(Window.partitionBy("company"))
     return pairs.select("company", "manager", "complaints", "first_src_order", "last_src_order",
                         (F.col("first_src_order") == first_of_company).alias("is_first"))
+
+
+def status_mix(rows: DataFrame) -> DataFrame:
+    """Each case status's share of a company's complaints per opening year.
+
+    Shows where a company's cases stand (closed, under review, awaiting the
+    company...) next to its volume; raw status text, NULL a status of its own.
+    """
+    counts = with_opening(rows).groupBy("company", "opened_year", "status").agg(F.count("*").alias("complaints"))
+    return counts.select("company", "opened_year", "status", "complaints",
+                         _share_within(counts, ["company", "opened_year"], 1).alias("share_pct"))

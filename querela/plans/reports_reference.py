@@ -236,3 +236,10 @@ WITH p AS (SELECT company, manager, count(*) AS complaints, min(src_order) AS fi
            FROM complaint_rows GROUP BY company, manager)
 SELECT *, first_src_order = min(first_src_order) OVER (PARTITION BY company) AS is_first FROM p
 """
+
+STATUS_MIX_SQL = f"""
+WITH r AS ({opened()}), c AS (SELECT company, oy, status, count(*) AS complaints FROM r GROUP BY company, oy, status)
+SELECT company, oy AS opened_year, status, complaints,
+       {pct('complaints', 'sum(complaints) OVER (PARTITION BY company, oy)')} AS share_pct
+FROM c
+"""

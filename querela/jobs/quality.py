@@ -86,16 +86,18 @@ def reopened_cases(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def upsert_complaint_state(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge all change messages into the case state, then merge them again.
+    """Create the stored case state, merge all change messages into it, then merge them again.
 
-    The second merge finds every message already applied and changes
+    The second merge finds every message already applied and rewrites
     nothing, which is what makes re-running a delivery safe.
     """
-    rows = complaint_rows(spark, source_dir)
+    base = fresh_dir(shared_work_dir(spark, create_if_unset=True), "case-state")
+    state, applied, orphans = f"{base}/state", f"{base}/applied", f"{base}/orphans"
+    changes.create_state_table(spark, complaint_rows(spark, source_dir), state)
     updates = complaint_updates(spark, source_dir)
-    state, applied = changes.merge_changes(changes.base_state(rows), updates)
-    state_again, _ = changes.merge_changes(state, updates, applied)
-    return changes.public_state(state_again)
+    for run in (1, 2):
+        changes.merge_into_state_table(spark, updates, state, applied, orphans, f"{base}/staging-{run}")
+    return changes.public_state(spark.read.parquet(state))
 
 
 def complaints_per_capita(spark: SparkSession, source_dir: str) -> DataFrame:

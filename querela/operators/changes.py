@@ -155,3 +155,53 @@ def reopened_cases(rows: DataFrame, updates: DataFrame) -> DataFrame:
         F.count_if(reopen).alias("reopenings"),
         F.max(F.struct("at", "kind", "update_id", "status")).alias("_last"))
     return per_case.where(F.col("reopenings") > 0).select("protocol", "reopenings", F.col("_last.status").alias("last_status"))
+
+
+# --------------------------------------------------------------------------- stored case state
+
+STATE_BUCKETS = 64
+
+
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("protocol"), F.lit(STATE_BUCKETS)).cast("int").alias("bucket")
+
+
+def create_state_table(spark, rows: DataFrame, state_path: str) -> None:
+    """Write the initial case state (latest record per case), bucketed by case number."""
+    base_state(rows).withColumn("bucket", _bucket()).write.mode("overwrite").partitionBy("bucket").parquet(state_path)
+
+
+def merge_into_state_table(spark, messages: DataFrame, state_path: str, applied_path: str, orphan_path: str,
+                           staging_path: str) -> int:
+    """Merge change messages into the stored case state; returns the number applied.
+
+    Only buckets holding a case with a new message are rewritten (dynamic
+    partition overwrite); every other bucket stays as it is.  New message ids
+    are appended to the applied log, so merging the same messages again
+    applies nothing.  Messages for unknown cases are appended to the orphan
+    report instead of creating cases.  The new state of touched buckets is
+    first written to ``staging_path`` so the state table is never read and
+    overwritten by the same job.
+    """
+    from querela.plans.warehouse import _exists
+
+    state = spark.read.parquet(state_path)
+    applied = spark.read.parquet(applied_path) if _exists(spark, applied_path) else None
+    msgs = distinct_messages(messages)
+    if applied is not None:
+        msgs = msgs.join(applied.select("update_id"), "update_id", "left_anti")
+    orphans = msgs.join(state.select("protocol"), "protocol", "left_anti")
+    orphans.select("update_id", "protocol", "changed_at").write.mode("append").parquet(orphan_path)
+    known = msgs.join(state.select("protocol"), "protocol", "left_semi")
+    touched = known.select(_bucket()).distinct()
+    affected = state.join(touched, "bucket", "left_semi")
+    merged, used = merge_changes(affected.drop("bucket"), known)
+    merged.withColumn("bucket", _bucket()).write.mode("overwrite").partitionBy("bucket").parquet(f"{staging_path}/state")
+    used.write.mode("overwrite").parquet(f"{staging_path}/applied")
+    staged_ids = spark.read.parquet(f"{staging_path}/applied")
+    applied_now = staged_ids.count()
+    if applied_now:
+        (spark.read.parquet(f"{staging_path}/state").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(state_path))
+        staged_ids.write.mode("append").parquet(applied_path)
+    return applied_now

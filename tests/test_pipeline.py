@@ -111,3 +111,25 @@ def test_stream_restart_loses_and_duplicates_nothing(spark, workdir):
     stored = spark.read.schema(COMPLAINT_SCHEMA).parquet(silver)
     assert sorted(stored.collect()) == sorted(rows.collect())
     assert stored.agg(F.count_distinct("src_order")).collect()[0][0] == 10
+
+
+def test_stored_state_merge_rewrites_only_touched_buckets(spark, workdir):
+    import glob
+
+    rows = complaints(spark, [{"protocol": f"P{i}", "company": "A", "status": "Open"} for i in range(40)])
+    schema = "update_id long, protocol string, changed_at timestamp_ntz, status string, evaluation string, " \
+             "answered string, closed_at string, rating long, response_days string, note string"
+    msgs = spark.createDataFrame([(1, "P1", dt.datetime(2024, 1, 2), "Closed", None, None, None, None, None, None),
+                                  (2, "NOPE", dt.datetime(2024, 1, 2), "Closed", None, None, None, None, None, None)],
+                                 schema)
+    state, applied, orphans = f"{workdir}/state", f"{workdir}/applied", f"{workdir}/orphans"
+    changes.create_state_table(spark, rows, state)
+    before = {p: os.path.getmtime(p) for p in glob.glob(f"{state}/bucket=*/*.parquet")}
+    assert changes.merge_into_state_table(spark, msgs, state, applied, orphans, f"{workdir}/s1") == 1
+    assert changes.merge_into_state_table(spark, msgs, state, applied, orphans, f"{workdir}/s2") == 0
+    after = {p: os.path.getmtime(p) for p in glob.glob(f"{state}/bucket=*/*.parquet")}
+    kept = [p for p in before if p in after and after[p] == before[p]]
+    assert len(kept) >= len(before) - 1
+    final = {r["protocol"]: r for r in changes.public_state(spark.read.parquet(state)).collect()}
+    assert len(final) == 40 and final["P1"]["status"] == "Closed" and final["P1"]["updates_applied"] == 1
+    assert [r["protocol"] for r in spark.read.parquet(orphans).collect()] == ["NOPE"]

@@ -190,6 +190,8 @@ def merge_into_state_table(spark, messages: DataFrame, state_path: str, applied_
     msgs = distinct_messages(messages)
     if applied is not None:
         msgs = msgs.join(applied.select("update_id"), "update_id", "left_anti")
+    if _exists(spark, orphan_path):
+        msgs = msgs.join(spark.read.parquet(orphan_path).select("update_id"), "update_id", "left_anti")
     orphans = msgs.join(state.select("protocol"), "protocol", "left_anti")
     orphans.select("update_id", "protocol", "changed_at").write.mode("append").parquet(orphan_path)
     known = msgs.join(state.select("protocol"), "protocol", "left_semi")

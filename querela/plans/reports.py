@@ -228,9 +228,9 @@ def response_days_quantiles(rows: DataFrame, accuracy: int = 10_000) -> DataFram
 
 
 def resolution_rate(rows: DataFrame) -> DataFrame:
-    verdict = F.lower(F.trim(F.col("evaluation")))
-    evaluated = F.count_if(verdict.isin("resolved", "not resolved"))
-    resolved = F.count_if(verdict == "resolved")
+    assessment = F.lower(F.trim(F.col("evaluation")))
+    evaluated = F.count_if(assessment.isin("resolved", "not resolved"))
+    resolved = F.count_if(assessment == "resolved")
     return rows.groupBy("company").agg(
         F.count("*").alias("complaints"), evaluated.alias("evaluated"), resolved.alias("resolved"),
         pct(resolved, evaluated, 1).alias("resolution_pct"))

@@ -11,6 +11,7 @@ data) gives each range its offset.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -69,20 +70,28 @@ class Numbered:
 
 
 def number_rows(df: DataFrame, order_col: str | list[str], id_col: str, ranges: int | None = None,
-                storage: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> Numbered:
+                storage: StorageLevel = StorageLevel.MEMORY_AND_DISK,
+                then: Callable[[DataFrame], DataFrame] | None = None) -> Numbered:
     """Add ``id_col`` = 1..N following ascending ``order_col`` (one column or several;
     together unique; NULLs sort first).
 
     The range-partitioned frame is persisted so that the count pass and the
     numbering pass see the same ranges; if an executor is lost its blocks are
     recomputed from the same shuffle, so positions stay stable.
+
+    ``then`` is applied after positions are assigned and before persisting:
+    row-wise work placed there (lookups, parsing) runs once, on the way into
+    the cache, and not in the range-sampling pass, which only needs the order
+    column of the input.
     """
     n = ranges or ranges_for(df)
     order = [order_col] if isinstance(order_col, str) else list(order_col)
     ranged = (df.repartitionByRange(n, *[F.col(c) for c in order])
                 .sortWithinPartitions(*order)
-                .withColumn("_pos", F.monotonically_increasing_id())
-                .persist(storage))
+                .withColumn("_pos", F.monotonically_increasing_id()))
+    if then is not None:
+        ranged = then(ranged)
+    ranged = ranged.persist(storage)
     sizes = (ranged.groupBy(F.shiftright("_pos", _LOCAL_BITS).alias("_range"))
                    .agg(F.count(F.lit(1)).alias("_n"))
                    .collect())

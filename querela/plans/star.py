@@ -147,10 +147,15 @@ class StarBuilder:
 
     def fact_keys(self, dims: tuple[str, ...] = tuple(DIMENSIONS)) -> DataFrame:
         """Fact rows with the requested dimension keys, date keys and measures."""
+        return self._lookups(self._fact_input(dims), dims)
+
+    def _fact_input(self, dims: tuple[str, ...]) -> DataFrame:
         needed = {"src_order", "opened_at", "closed_at", *FACT_MEASURES}
         for name in dims:
             needed.update(DIMENSIONS[name].natural_key)
-        facts = self.rows.select(*[c for c in self.rows.columns if c in needed])
+        return self.rows.select(*[c for c in self.rows.columns if c in needed])
+
+    def _lookups(self, facts: DataFrame, dims: tuple[str, ...], extra: tuple[str, ...] = ()) -> DataFrame:
         for name in dims:
             spec = DIMENSIONS[name]
             facts = lookup_key(facts, self.dimension(name), spec, self.dimension_rows(name), self.broadcast_rows)
@@ -159,11 +164,15 @@ class StarBuilder:
             "closed_key": date_key_or_missing(parse_day("closed_at")),
         })
         keys = [DIMENSIONS[n].key for n in dims]
-        return facts.select("src_order", *keys, "opened_key", "closed_key", *FACT_MEASURES)
+        return facts.select("src_order", *keys, "opened_key", "closed_key", *FACT_MEASURES, *extra)
 
     @cached_property
     def _fact(self) -> Numbered:
-        return number_rows(self.fact_keys(), "src_order", "complaint_id")
+        dims = tuple(DIMENSIONS)
+        for name in dims:
+            self.dimension(name)
+        return number_rows(self._fact_input(dims), "src_order", "complaint_id",
+                           then=lambda ranged: self._lookups(ranged, dims, extra=("_pos",)))
 
     @property
     def fact(self) -> DataFrame:

@@ -55,10 +55,12 @@ def total_volume(rows: DataFrame) -> DataFrame:
 
 
 def monthly_trend(rows: DataFrame) -> DataFrame:
+    """Complaints per opening month (months without complaints are absent)."""
     return with_opening(rows).groupBy("opened_year", "opened_month").agg(F.count("*").alias("complaints"))
 
 
 def volume_by_company(rows: DataFrame) -> DataFrame:
+    """Complaints per raw company value over the whole period, dated or not."""
     return rows.groupBy("company").agg(F.count("*").alias("complaints"))
 
 
@@ -120,18 +122,21 @@ def _share_within(counts: DataFrame, group: list[str], digits: int) -> Column:
 
 
 def channel_mix(rows: DataFrame) -> DataFrame:
+    """Each purchase channel's share of a company's complaints."""
     counts = rows.groupBy("company", "channel").agg(F.count("*").alias("complaints"))
     return counts.select("company", "channel", "complaints",
                          _share_within(counts, ["company"], 1).alias("share_pct"))
 
 
 def rating_distribution(rows: DataFrame) -> DataFrame:
+    """Each consumer score's share of a company's complaints (NULL score a group)."""
     counts = rows.groupBy("company", "rating").agg(F.count("*").alias("complaints"))
     return counts.select("company", "rating", "complaints",
                          _share_within(counts, ["company"], 1).alias("share_pct"))
 
 
 def problem_share(rows: DataFrame) -> DataFrame:
+    """Each label's share of its opening month and its rank in that month."""
     counts = with_opening(rows).groupBy("opened_year", "opened_month", "problem").agg(F.count("*").alias("complaints"))
     month = ["opened_year", "opened_month"]
     rank = F.row_number().over(Window.partitionBy(*month).orderBy(*_label_order("complaints", "problem")))
@@ -141,6 +146,7 @@ def problem_share(rows: DataFrame) -> DataFrame:
 
 
 def company_ranking(rows: DataFrame) -> DataFrame:
+    """Companies ranked within each opening month by complaints, with their share of the month."""
     counts = with_opening(rows).groupBy("opened_year", "opened_month", "company").agg(F.count("*").alias("complaints"))
     month = ["opened_year", "opened_month"]
     rank = F.row_number().over(Window.partitionBy(*month).orderBy(*_label_order("complaints", "company")))
@@ -149,6 +155,7 @@ def company_ranking(rows: DataFrame) -> DataFrame:
 
 
 def top_problem_per_company(rows: DataFrame) -> DataFrame:
+    """Each company's most frequent label and its share of the company's complaints."""
     counts = rows.groupBy("company", "problem").agg(F.count("*").alias("complaints"))
     w = Window.partitionBy("company")
     ranked = counts.select("company", "problem", "complaints",
@@ -158,6 +165,7 @@ def top_problem_per_company(rows: DataFrame) -> DataFrame:
 
 
 def problems_by_state_rank(rows: DataFrame, n: int = 3) -> DataFrame:
+    """The ``n`` most frequent labels in each state."""
     counts = rows.groupBy("state", "problem").agg(F.count("*").alias("complaints"))
     pos = F.row_number().over(Window.partitionBy("state").orderBy(*_label_order("complaints", "problem")))
     ranked = counts.select("state", pos.cast("long").alias("position"), "problem", "complaints")
@@ -191,6 +199,7 @@ def sla_matrix(rows: DataFrame) -> DataFrame:
 
 
 def overall_sla(rows: DataFrame) -> DataFrame:
+    """Overall complaints, mean response days (2 decimals) and response rate."""
     return rows.agg(
         F.count("*").alias("complaints"),
         F.round(F.avg(lenient_number("response_days")), 2).alias("avg_response_days"),
@@ -198,20 +207,24 @@ def overall_sla(rows: DataFrame) -> DataFrame:
 
 
 def problem_group_scorecard(rows: DataFrame) -> DataFrame:
+    """Complaints, mean response days and response rate per opening month and problem family."""
     return with_opening(rows).groupBy("opened_year", "opened_month", "problem_group").agg(*scorecard_measures())
 
 
 def region_scorecard(rows: DataFrame) -> DataFrame:
+    """Complaints, mean response days and response rate per consumer region and opening year."""
     return with_opening(rows).groupBy("region_name", "opened_year").agg(*scorecard_measures())
 
 
 def problems_by_location(rows: DataFrame) -> DataFrame:
+    """Complaints and mean response days per state and label."""
     return rows.groupBy("state", "problem").agg(
         F.count("*").alias("complaints"),
         F.round(F.avg(lenient_number("response_days")), 1).alias("avg_response_days"))
 
 
 def response_time_histogram(rows: DataFrame) -> DataFrame:
+    """Complaints per company in fixed response-day buckets ('unknown' when not a number)."""
     v = lenient_number("response_days")
     bucket = (F.when(v.isNull(), "unknown").when(v < 0, "<0").when(v < 1, "0").when(v < 3, "1-2")
                .when(v < 6, "3-5").when(v < 11, "6-10").when(v < 21, "11-20").otherwise("21+"))
@@ -228,6 +241,7 @@ def response_days_quantiles(rows: DataFrame, accuracy: int = 10_000) -> DataFram
 
 
 def resolution_rate(rows: DataFrame) -> DataFrame:
+    """Share of evaluated complaints judged resolved by the consumer, per company."""
     assessment = F.lower(F.trim(F.col("evaluation")))
     evaluated = F.count_if(assessment.isin("resolved", "not resolved"))
     resolved = F.count_if(assessment == "resolved")
@@ -237,6 +251,7 @@ def resolution_rate(rows: DataFrame) -> DataFrame:
 
 
 def rating_scorecard(rows: DataFrame) -> DataFrame:
+    """Rated complaints and mean consumer score per company and opening month."""
     valid = F.col("rating").between(1, 5)
     return with_opening(rows).groupBy("company", "opened_year", "opened_month").agg(
         F.count("*").alias("complaints"), F.count_if(valid).alias("rated"),
@@ -268,6 +283,7 @@ def _previous_period(counts: DataFrame, part: str, index: str) -> tuple[Column,
 
 
 def month_over_month_change(rows: DataFrame) -> DataFrame:
+    """Complaints per company and month next to the previous calendar month's, with the change in percent."""
     counts = _monthly_company_counts(rows)
     prev, change = _previous_period(counts, "company", "_mi")
     return counts.select("company", "opened_year", "opened_month", "complaints",
@@ -275,6 +291,7 @@ def month_over_month_change(rows: DataFrame) -> DataFrame:
 
 
 def year_over_year_by_company(rows: DataFrame) -> DataFrame:
+    """Yearly complaints per company next to the previous year's, with the change in percent."""
     counts = with_opening(rows).groupBy("company", "opened_year").agg(F.count("*").alias("complaints"))
     prev, change = _previous_period(counts, "company", "opened_year")
     return counts.select("company", "opened_year", "complaints",
@@ -295,6 +312,7 @@ def problem_rank_movement(rows: DataFrame) -> DataFrame:
 
 
 def days_to_close(rows: DataFrame) -> DataFrame:
+    """Mean days from opening to closing per company and opening month; closings before opening counted apart."""
     opened = with_opening(rows).withColumn("_closed", parse_day("closed_at"))
     span = F.datediff("_closed", "opened_day")
     ok = F.col("_closed") >= F.col("opened_day")
@@ -305,6 +323,7 @@ def days_to_close(rows: DataFrame) -> DataFrame:
 
 
 def deadline_compliance(rows: DataFrame) -> DataFrame:
+    """Share of complaints with both dates closed on or before their response deadline, per company."""
     both = (rows.select("company", parse_day("closed_at").alias("_closed"),
                         parse_day("response_deadline").alias("_deadline"))
                 .where(F.col("_closed").isNotNull() & F.col("_deadline").isNotNull()))
@@ -314,6 +333,7 @@ def deadline_compliance(rows: DataFrame) -> DataFrame:
 
 
 def late_arrivals(rows: DataFrame, late_after_days: int = 90) -> DataFrame:
+    """Records reaching the intake more than ``late_after_days`` after opening, per company."""
     lag = F.datediff(F.to_date("loaded_at"), F.col("opened_day"))
     late = F.count_if(lag > late_after_days)
     return with_opening(rows).groupBy("company").agg(

@@ -117,32 +117,41 @@ def scorecard_to_table(spark: SparkSession, source_dir: str, result_path: str, c
 
 # --------------------------------------------------------------------------- daily intake
 
-def daily_intake_to_table(spark: SparkSession, source_dir: str, deltas_path: str, checkpoint: str,
-                          late_after_days: int = 90, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Per-day intake counts from a stream, late and out-of-order records included.
-
-    Each micro-batch stores its own counts per (day window, case) under
-    ``batch=b``; :func:`daily_intake` combines them.  Distinct cases per day
-    stay exact without a growing in-memory state.
+def daily_intake_to_table(spark: SparkSession, source_dir: str, updates_path: str, checkpoint: str,
+                          late_after_days: int = 90, watermark: str | None = None,
+                          max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Per-day intake counts kept in checkpointed windowed state.
+
+    The stream aggregates per (one-day window on ``loaded_at``, case) in the
+    state store, so distinct cases per day stay exact.  In update mode each
+    micro-batch writes the changed (window, case) totals to ``batch=b``;
+    :func:`daily_intake` keeps the newest total of each key.  Without a
+    watermark no record is ever dropped for arriving late; when arrivals are
+    known to be ordered, a ``watermark`` such as ``"2 days"`` lets Spark drop
+    closed windows from the state.
     """
-    def process(batch: DataFrame, batch_id: int) -> None:
-        day = F.window("loaded_at", "1 day").start
-        lag = F.datediff(F.to_date("loaded_at"), parse_day("opened_at"))
-        per_case = batch.groupBy(day.alias("window_start"), "protocol").agg(
-            F.count(F.lit(1)).alias("records"), F.count_if(lag > late_after_days).alias("late"))
-        per_case.write.mode("overwrite").parquet(f"{deltas_path}/batch={batch_id}")
-
     stream = complaint_stream(spark, source_dir, max_files_per_trigger)
-    query = (stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+    if watermark:
+        stream = stream.withWatermark("loaded_at", watermark)
+    lag = F.datediff(F.to_date("loaded_at"), parse_day("opened_at"))
+    per_case = stream.groupBy(F.window("loaded_at", "1 day").alias("w"), "protocol").agg(
+        F.count(F.lit(1)).alias("records"), F.count_if(lag > late_after_days).alias("late"))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        (batch.select(F.col("w.start").alias("window_start"), "protocol", "records", "late")
+              .write.mode("overwrite").parquet(f"{updates_path}/batch={batch_id}"))
+
+    query = (per_case.writeStream.outputMode("update").foreachBatch(publish)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     return _run(query)
 
 
-def daily_intake(spark: SparkSession, deltas_path: str) -> DataFrame:
-    deltas = spark.read.option("basePath", deltas_path).parquet(deltas_path)
-    per_case = deltas.groupBy("window_start", "protocol").agg(F.sum("records").alias("records"),
-                                                             F.sum("late").alias("late"))
-    return per_case.groupBy("window_start").agg(
-        F.sum("records").cast("long").alias("records"), F.count(F.lit(1)).alias("protocols"),
-        F.sum("late").cast("long").alias("late")).select(
+def daily_intake(spark: SparkSession, updates_path: str) -> DataFrame:
+    """Records, distinct cases and late records per intake day, from the newest totals."""
+    updates = spark.read.option("basePath", updates_path).parquet(updates_path)
+    latest = updates.groupBy("window_start", "protocol").agg(
+        F.max(F.struct("batch", "records", "late")).alias("v"))
+    return latest.groupBy("window_start").agg(
+        F.sum("v.records").cast("long").alias("records"), F.count(F.lit(1)).alias("protocols"),
+        F.sum("v.late").cast("long").alias("late")).select(
         F.col("window_start").cast("timestamp_ntz").alias("window_start"), "records", "protocols", "late")

@@ -28,3 +28,27 @@ def test_fact_lookups_broadcast_and_numbering_is_distributed(spark, small_source
     ranged = builder._fact.cached._jdf.queryExecution().optimizedPlan().toString().lower()
     assert "repartitionbyexpression" in ranged or "rangepartitioning" in ranged
     builder.release()
+
+
+PYTHON_ALLOWED = {"conform_companies", "conform_locations", "conformed_company_scorecard", "company_segment_volume",
+                  "complaints_per_capita"}
+
+
+def test_no_job_pairs_rows_or_runs_python_outside_name_matching(spark, small_source):
+    import inspect
+
+    from querela.jobs import quality, reports, silver, star, steps
+
+    checked = 0
+    for module in (star, reports, quality, silver, steps):
+        for name, fn in vars(module).items():
+            if not (inspect.isfunction(fn) and fn.__module__ == module.__name__ and not name.startswith("_")):
+                continue
+            if list(inspect.signature(fn).parameters) != ["spark", "source_dir"]:
+                continue
+            plan = _plan(fn(spark, small_source))
+            assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan, name
+            if name not in PYTHON_ALLOWED:
+                assert "EvalPython" not in plan, name
+            checked += 1
+    assert checked >= 70

@@ -94,8 +94,9 @@ def mart(spark: SparkSession, name: str, fact: DataFrame, dims: dict[str, DataFr
 
 
 def view_sql(name: str, tables: dict[str, str]) -> str:
-    """The mart's SELECT with catalog table names filled in, for ``CREATE VIEW``."""
-    return MART_SQL[name].format(**{k: tables[k] for k in MART_INPUTS[name]})
+    """The mart's SELECT with catalog table names filled in and its report order, for ``CREATE VIEW``."""
+    select = MART_SQL[name].format(**{k: tables[k] for k in MART_INPUTS[name]})
+    return f"{select.rstrip()}\nORDER BY {MART_ORDER[name]}"
 
 
 def preview(scorecard: DataFrame, n: int = 15) -> DataFrame:

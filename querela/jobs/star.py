@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from querela.operators.quality import star_checks
 from querela.plans import marts as mart_plans
@@ -106,5 +105,3 @@ def _namespace(prefix: str) -> str:
     import uuid
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
 
-
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {"DataFrame", "SparkSession", "F"}]

@@ -166,18 +166,23 @@ def append_new_deliveries(spark: SparkSession, offered: DataFrame, silver_path:
     log = spark.read.schema(LOAD_LOG_SCHEMA).parquet(log_path) if _exists(spark, log_path) else \
         spark.createDataFrame([], LOAD_LOG_SCHEMA)
     loaded = log.where(F.col("appended") > 0).select("source_file").distinct()
-    per_file = offered.groupBy("source_file").agg(F.count(F.lit(1)).alias("n"))
-    fresh = per_file.join(loaded, "source_file", "left_anti")
-    new_rows = offered.join(fresh.select("source_file"), "source_file", "left_semi")
+    per_file = (offered.groupBy("source_file").agg(F.count(F.lit(1)).alias("n"))
+                .join(loaded.select("source_file", F.lit(False).alias("_loaded")), "source_file", "left")
+                .select("source_file", "n", F.col("_loaded").isNull().alias("_new"))
+                .persist())
+    fresh = per_file.where("_new").select("source_file")
+    new_rows = offered.join(fresh, "source_file", "left_semi")
     (new_rows.select(*[c for c in offered.columns if c != "source_file"], "source_file")
+             .hint("rebalance", "source_file")
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("source_file").parquet(silver_path))
-    entries = (per_file.join(fresh.select("source_file", F.lit(True).alias("_new")), "source_file", "left")
-               .select("source_file",
-                       F.when(F.col("_new"), F.col("n")).otherwise(0).cast("long").alias("appended"),
-                       F.when(F.col("_new"), 0).otherwise(1).cast("long").alias("skipped_reloads"),
-                       F.lit(offer).cast("long").alias("offer")))
+    entries = per_file.select(
+        "source_file",
+        F.when(F.col("_new"), F.col("n")).otherwise(0).cast("long").alias("appended"),
+        F.when(F.col("_new"), 0).otherwise(1).cast("long").alias("skipped_reloads"),
+        F.lit(offer).cast("long").alias("offer"))
     entries.write.mode("append").parquet(log_path)
+    per_file.unpersist()
 
 
 def load_log_summary(spark: SparkSession, log_path: str) -> DataFrame:

@@ -167,8 +167,13 @@ def _bucket() -> Column:
 
 
 def create_state_table(spark, rows: DataFrame, state_path: str) -> None:
-    """Write the initial case state (latest record per case), bucketed by case number."""
-    base_state(rows).withColumn("bucket", _bucket()).write.mode("overwrite").partitionBy("bucket").parquet(state_path)
+    """Write the initial case state (latest record per case), bucketed by case number.
+
+    The state holds one row per case, so buckets are even; each bucket is
+    written by one task as one file.
+    """
+    state = base_state(rows).withColumn("bucket", _bucket())
+    state.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(state_path)
 
 
 def merge_into_state_table(spark, messages: DataFrame, state_path: str, applied_path: str, orphan_path: str,
@@ -198,7 +203,8 @@ def merge_into_state_table(spark, messages: DataFrame, state_path: str, applied_
     touched = known.select(_bucket()).distinct()
     affected = state.join(touched, "bucket", "left_semi")
     merged, used = merge_changes(affected.drop("bucket"), known)
-    merged.withColumn("bucket", _bucket()).write.mode("overwrite").partitionBy("bucket").parquet(f"{staging_path}/state")
+    (merged.withColumn("bucket", _bucket()).repartition("bucket")
+           .write.mode("overwrite").partitionBy("bucket").parquet(f"{staging_path}/state"))
     used.write.mode("overwrite").parquet(f"{staging_path}/applied")
     staged_ids = spark.read.parquet(f"{staging_path}/applied")
     applied_now = staged_ids.count()

@@ -59,14 +59,17 @@ def ranges_for(df: DataFrame, target_bytes: int = RANGE_TARGET_BYTES) -> int:
 
 @dataclass
 class Numbered:
-    """A numbered frame, how many rows it has, and the cache to release."""
+    """A numbered frame, how many rows it has, and the caches to release."""
 
     frame: DataFrame
     rows: int
     cached: DataFrame
+    also_cached: tuple[DataFrame, ...] = ()
 
     def release(self) -> None:
         self.cached.unpersist()
+        for df in self.also_cached:
+            df.unpersist()
 
 
 def number_rows(df: DataFrame, order_col: str | list[str], id_col: str, ranges: int | None = None,
@@ -110,15 +113,27 @@ def number_rows(df: DataFrame, order_col: str | list[str], id_col: str, ranges:
 
 
 def number_by_first_appearance(rows: DataFrame, keys: list[str], id_col: str,
-                               order_col: str = "src_order", ranges: int | None = None) -> Numbered:
+                               order_col: str = "src_order") -> Numbered:
     """One row per distinct key tuple (NULL is a value), numbered 1..N by first appearance.
 
     Partial (map-side) aggregation collapses hot keys before the shuffle, so a
     tuple holding a large share of the rows costs no more than any other.
     """
     firsts = rows.groupBy(*keys).agg(F.min(order_col).alias("first_seen"))
-    return number_rows(firsts, "first_seen", id_col, ranges=ranges or _small_ranges(rows))
+    return number_aggregated(firsts, "first_seen", id_col)
 
 
-def _small_ranges(df: DataFrame) -> int:
-    return max(1, min(8, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+ROWS_PER_RANGE = 2_000_000
+
+
+def number_aggregated(df: DataFrame, order_col: str, id_col: str, rows_per_range: int = ROWS_PER_RANGE) -> Numbered:
+    """Number an aggregated frame whose size is only known once computed.
+
+    The frame is computed once and cached; its row count then sets the number
+    of ranges (one for a small dimension, so no sampling pass; more as it grows).
+    """
+    cached = df.persist()
+    count = cached.count()
+    numbered = number_rows(cached, order_col, id_col, ranges=max(1, -(-count // rows_per_range)))
+    numbered.also_cached = (cached,)
+    return numbered

@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from querela.functions import date_key, date_key_or_missing, iso_date, parse_day
-from querela.operators.numbering import Numbered, estimated_bytes, number_by_first_appearance, number_rows
+from querela.operators.numbering import (
+    Numbered, estimated_bytes, number_aggregated, number_by_first_appearance, number_rows,
+)
 from querela.schema import COMPANY_KEY, FACT_MEASURES, LOCATION_KEY, PROBLEM_KEY, STATUS_KEY
 
 # Largest dimension that lookups ship whole to every task: at most this many
@@ -82,8 +84,7 @@ def build_dim_company(rows: DataFrame) -> Numbered:
         F.min("first_seen").alias("first_seen"),
         F.min_by("manager", "first_seen").alias("manager"),
     )
-    ranges = max(1, min(8, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
-    numbered = number_rows(firsts, "first_seen", "company_id", ranges=ranges)
+    numbered = number_aggregated(firsts, "first_seen", "company_id")
     numbered.frame = numbered.frame.select("company_id", "company", "manager")
     return numbered
 

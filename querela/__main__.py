@@ -35,7 +35,7 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("run", help="run one job over the tables in a source folder")
     run.add_argument("job")
     run.add_argument("--source", required=True, help="folder holding complaint_rows.parquet and the other tables")
-    run.add_argument("--output", help="write the result as Parquet here instead of showing it")
+    run.add_argument("--output", help="write the result as Parquet to this new folder instead of showing it")
     run.add_argument("--show", type=int, default=20)
     refresh = sub.add_parser("refresh", help="delivered CSV -> silver -> star -> wide table -> mart views")
     refresh.add_argument("--csv", required=True)
@@ -60,7 +60,7 @@ def main(argv: list[str] | None = None) -> int:
             return 2
         result = jobs[args.job](spark, args.source)
         if args.output:
-            result.write.mode("overwrite").parquet(args.output)
+            result.write.mode("errorifexists").parquet(args.output)
         else:
             result.show(args.show, truncate=False)
         return 0

@@ -32,7 +32,7 @@ def dedup_records(spark: SparkSession, source_dir: str) -> DataFrame:
 def clean_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the clean silver table to a fresh folder and return it read back."""
     path = fresh_dir(shared_work_dir(spark, create_if_unset=True), "clean-silver") + "/complaints"
-    cleaning.clean_silver(complaint_rows(spark, source_dir)).write.mode("overwrite").parquet(path)
+    cleaning.clean_silver(complaint_rows(spark, source_dir)).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -52,8 +52,8 @@ def quarantine_bad_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write valid rows and the quarantine side by side; return the quarantine."""
     base = fresh_dir(shared_work_dir(spark, create_if_unset=True), "quarantine")
     valid, bad = cleaning.split_quarantine(complaint_rows(spark, source_dir))
-    valid.write.mode("overwrite").parquet(f"{base}/valid")
-    bad.write.mode("overwrite").parquet(f"{base}/quarantine")
+    valid.write.mode("errorifexists").parquet(f"{base}/valid")
+    bad.write.mode("errorifexists").parquet(f"{base}/quarantine")
     return spark.read.parquet(f"{base}/quarantine")
 
 
@@ -95,9 +95,9 @@ def upsert_complaint_state(spark: SparkSession, source_dir: str) -> DataFrame:
     state, applied, orphans = f"{base}/state", f"{base}/applied", f"{base}/orphans"
     changes.create_state_table(spark, complaint_rows(spark, source_dir), state)
     updates = complaint_updates(spark, source_dir)
-    for run in (1, 2):
-        changes.merge_into_state_table(spark, updates, state, applied, orphans, f"{base}/staging-{run}")
-    return changes.public_state(spark.read.parquet(state))
+    for _ in (1, 2):
+        changes.merge_into_state_table(spark, updates, state, applied, orphans)
+    return changes.public_state(changes.read_state(spark, state))
 
 
 def complaints_per_capita(spark: SparkSession, source_dir: str) -> DataFrame:

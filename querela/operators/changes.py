@@ -167,30 +167,37 @@ def _bucket() -> Column:
 
 
 def create_state_table(spark, rows: DataFrame, state_path: str) -> None:
-    """Write the initial case state (latest record per case), bucketed by case number.
+    """Write the initial case state (latest record per case) as version 0, bucketed by case number.
 
     The state holds one row per case, so buckets are even; each bucket is
     written by one task as one file.
     """
     state = base_state(rows).withColumn("bucket", _bucket())
-    state.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(state_path)
+    (state.repartition("bucket").write.mode("errorifexists").partitionBy("bucket")
+          .parquet(f"{state_path}/version=0"))
 
 
-def merge_into_state_table(spark, messages: DataFrame, state_path: str, applied_path: str, orphan_path: str,
-                           staging_path: str) -> int:
+def read_state(spark, state_path: str) -> DataFrame:
+    """Current case state: for every bucket, its newest version."""
+    versions = spark.read.option("basePath", state_path).parquet(state_path)
+    newest = versions.groupBy("bucket").agg(F.max("version").alias("version"))
+    return versions.join(newest, ["bucket", "version"], "left_semi").drop("version")
+
+
+def merge_into_state_table(spark, messages: DataFrame, state_path: str, applied_path: str, orphan_path: str) -> int:
     """Merge change messages into the stored case state; returns the number applied.
 
-    Only buckets holding a case with a new message are rewritten (dynamic
-    partition overwrite); every other bucket stays as it is.  New message ids
-    are appended to the applied log, so merging the same messages again
-    applies nothing.  Messages for unknown cases are appended to the orphan
-    report instead of creating cases.  The new state of touched buckets is
-    first written to ``staging_path`` so the state table is never read and
-    overwritten by the same job.
+    Only buckets holding a case with a new message get a new version (written
+    next to the old ones, which stay in place); every other bucket is not
+    touched.  The applied-message log is appended after the new version and
+    is what makes a rerun apply nothing.  Messages for unknown cases are
+    appended (once) to the orphan report instead of creating cases.
     """
     from querela.plans.warehouse import _exists
 
-    state = spark.read.parquet(state_path)
+    state = read_state(spark, state_path)
+    versions = spark.read.option("basePath", state_path).parquet(state_path)
+    next_version = int(versions.agg(F.max("version")).collect()[0][0]) + 1
     applied = spark.read.parquet(applied_path) if _exists(spark, applied_path) else None
     msgs = distinct_messages(messages)
     if applied is not None:
@@ -199,17 +206,14 @@ def merge_into_state_table(spark, messages: DataFrame, state_path: str, applied_
         msgs = msgs.join(spark.read.parquet(orphan_path).select("update_id"), "update_id", "left_anti")
     orphans = msgs.join(state.select("protocol"), "protocol", "left_anti")
     orphans.select("update_id", "protocol", "changed_at").write.mode("append").parquet(orphan_path)
-    known = msgs.join(state.select("protocol"), "protocol", "left_semi")
-    touched = known.select(_bucket()).distinct()
-    affected = state.join(touched, "bucket", "left_semi")
-    merged, used = merge_changes(affected.drop("bucket"), known)
-    (merged.withColumn("bucket", _bucket()).repartition("bucket")
-           .write.mode("overwrite").partitionBy("bucket").parquet(f"{staging_path}/state"))
-    used.write.mode("overwrite").parquet(f"{staging_path}/applied")
-    staged_ids = spark.read.parquet(f"{staging_path}/applied")
-    applied_now = staged_ids.count()
+    known = msgs.join(state.select("protocol"), "protocol", "left_semi").persist()
+    applied_now = known.count()
     if applied_now:
-        (spark.read.parquet(f"{staging_path}/state").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(state_path))
-        staged_ids.write.mode("append").parquet(applied_path)
+        touched = known.select(_bucket()).distinct()
+        affected = state.join(touched, "bucket", "left_semi")
+        merged, used = merge_changes(affected.drop("bucket"), known)
+        (merged.withColumn("bucket", _bucket()).repartition("bucket")
+               .write.mode("errorifexists").partitionBy("bucket").parquet(f"{state_path}/version={next_version}"))
+        used.write.mode("append").parquet(applied_path)
+    known.unpersist()
     return applied_now

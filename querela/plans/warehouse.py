@@ -39,9 +39,12 @@ def publish_star(spark: SparkSession, star: StarBuilder, target_dir: str, mode:
 
     ``mode='ignore'`` creates each table only if it is absent and leaves an
     existing one untouched (a second load keeps the first load's tables);
-    ``mode='overwrite'`` replaces them.  Keys are only consistent within one
-    build, so the six tables should be refreshed together.
+    ``mode='errorifexists'`` refuses to touch existing tables.  Existing data
+    is never deleted: a refresh publishes into a new folder.  Keys are only
+    consistent within one build, so the six tables belong together.
     """
+    if mode not in ("ignore", "errorifexists"):
+        raise ValueError("publish_star writes with mode 'ignore' or 'errorifexists'")
     tables = star.tables()
     require_clean(star_checks(tables))
     paths = {name: f"{target_dir.rstrip('/')}/{name}" for name in STAR_TABLES}
@@ -97,8 +100,16 @@ def view_row_counts(spark: SparkSession, views: dict[str, str]) -> DataFrame:
 
 
 def replace_wide_table(spark: SparkSession, wide: DataFrame, namespace: str, path: str) -> str:
-    """Write (replacing) the wide table at ``path`` and register it in ``namespace``."""
-    wide.write.mode("overwrite").parquet(path)
+    """Replace ``namespace.wide_table`` with a new version written under ``path``.
+
+    Each call writes a new version folder and re-points the catalog table at
+    it; earlier versions are left in place (nothing is deleted).
+    """
+    import uuid
+
+    version = f"{path.rstrip('/')}/version={uuid.uuid4().hex}"
+    wide.write.mode("errorifexists").parquet(version)
+    path = version
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
     qualified = f"`{namespace}`.`wide_table`"
     spark.sql(f"DROP TABLE IF EXISTS {qualified}")
@@ -123,8 +134,8 @@ def _dimension_sizes(tables: dict[str, DataFrame]) -> dict[str, int]:
 # --------------------------------------------------------------------------- silver loads
 
 def write_silver(rows: DataFrame, path: str) -> None:
-    """Write every record to the silver Parquet table (replacing it)."""
-    rows.write.mode("overwrite").parquet(path)
+    """Write every record to a new silver Parquet table (an existing one is an error)."""
+    rows.write.mode("errorifexists").parquet(path)
 
 
 def write_partitioned_silver(rows: DataFrame, path: str) -> None:
@@ -139,7 +150,7 @@ def write_partitioned_silver(rows: DataFrame, path: str) -> None:
     day = parse_day("opened_at")
     tagged = rows.withColumns({"opened_year": F.year(day).cast("long"), "opened_month": F.month(day).cast("long")})
     (tagged.hint("rebalance", "opened_year", "opened_month")
-           .write.mode("overwrite").partitionBy("opened_year", "opened_month").parquet(path))
+           .write.mode("errorifexists").partitionBy("opened_year", "opened_month").parquet(path))
 
 
 def partition_row_counts(spark: SparkSession, path: str) -> DataFrame:
@@ -150,19 +161,22 @@ def partition_row_counts(spark: SparkSession, path: str) -> DataFrame:
         "row_count")
 
 
-LOAD_LOG_SCHEMA = "source_file string, appended bigint, skipped_reloads bigint, offer bigint"
+LOAD_LOG_SCHEMA = "source_file string, load_id string, appended bigint, skipped_reloads bigint, offer bigint"
 
 
 def append_new_deliveries(spark: SparkSession, offered: DataFrame, silver_path: str, log_path: str,
                           offer: int) -> None:
     """Append offered deliveries to silver once; repeats are logged and skipped.
 
-    Silver is partitioned by ``source_file`` and written with dynamic
-    partition overwrite, so a delivery lands in its own partition: a crash
-    between the data write and the log write leaves an unlogged partition
-    that the next offer rewrites in place instead of duplicating.  Existing
-    partitions are never touched.
+    Rows are appended (never overwritten) under ``source_file=<name>`` with
+    the offer's ``load_id``; the load log is written last and is the commit:
+    :func:`read_appended_silver` keeps only logged loads, so a run that stops
+    between the data and the log leaves rows that nobody reads, and the
+    delivery is loaded again by the next offer without duplicates.
     """
+    import uuid
+
+    load_id = uuid.uuid4().hex
     log = spark.read.schema(LOAD_LOG_SCHEMA).parquet(log_path) if _exists(spark, log_path) else \
         spark.createDataFrame([], LOAD_LOG_SCHEMA)
     loaded = log.where(F.col("appended") > 0).select("source_file").distinct()
@@ -172,12 +186,12 @@ def append_new_deliveries(spark: SparkSession, offered: DataFrame, silver_path:
                 .persist())
     fresh = per_file.where("_new").select("source_file")
     new_rows = offered.join(fresh, "source_file", "left_semi")
-    (new_rows.select(*[c for c in offered.columns if c != "source_file"], "source_file")
+    (new_rows.select(*[c for c in offered.columns if c != "source_file"], F.lit(load_id).alias("load_id"),
+                     "source_file")
              .hint("rebalance", "source_file")
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("source_file").parquet(silver_path))
+             .write.mode("append").partitionBy("source_file").parquet(silver_path))
     entries = per_file.select(
-        "source_file",
+        "source_file", F.lit(load_id).alias("load_id"),
         F.when(F.col("_new"), F.col("n")).otherwise(0).cast("long").alias("appended"),
         F.when(F.col("_new"), 0).otherwise(1).cast("long").alias("skipped_reloads"),
         F.lit(offer).cast("long").alias("offer"))
@@ -191,8 +205,11 @@ def load_log_summary(spark: SparkSession, log_path: str) -> DataFrame:
                                           F.sum("skipped_reloads").cast("long").alias("skipped_reloads"))
 
 
-def read_appended_silver(spark: SparkSession, silver_path: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(silver_path).select(*columns)
+def read_appended_silver(spark: SparkSession, silver_path: str, log_path: str, columns: list[str]) -> DataFrame:
+    """Silver rows of committed (logged) loads only, in the given column order."""
+    committed = (spark.read.schema(LOAD_LOG_SCHEMA).parquet(log_path).where(F.col("appended") > 0)
+                 .select("source_file", "load_id"))
+    return spark.read.parquet(silver_path).join(committed, ["source_file", "load_id"], "left_semi").select(*columns)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -249,7 +266,7 @@ def refresh_warehouse(spark: SparkSession, csv_paths: str | list[str], warehouse
                                          null_value=null_value), silver_path)
     silver = spark.read.parquet(silver_path)
     star = StarBuilder(silver)
-    published = publish_star(spark, star, f"{base}/gold", mode="overwrite")
+    published = publish_star(spark, star, f"{base}/gold", mode="errorifexists")
     star.release()
     reset_namespace(spark, mart_namespace)
     wide_name = replace_wide_table(spark, wide_from_published(published), mart_namespace, f"{base}/mart/wide_table")

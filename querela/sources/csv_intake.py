@@ -95,7 +95,7 @@ def write_delivered_csv(df: DataFrame, path: str, headers: list[str], file_colum
     writer = renamed.repartition("_delivery").write
     if null_value is not None:
         writer = writer.option("nullValue", null_value)
-    (writer.mode("overwrite").partitionBy("_delivery")
+    (writer.mode("errorifexists").partitionBy("_delivery")
      .option("header", "true").option("sep", sep).option("encoding", "UTF-8").option("quote", '"')
      .option("escape", '"').option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("timestampNTZFormat", TIMESTAMP_NTZ_FORMAT).csv(path))

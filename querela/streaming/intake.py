@@ -7,9 +7,10 @@ a stopped query resumes where it left off.  Queries run with
 how a scheduled incremental job runs; the same code runs continuously with a
 processing-time trigger.
 
-Sinks are exactly-once: the Parquet file sink records committed files in
-its own log, and ``foreachBatch`` sinks write each micro-batch to a folder
-named by its batch id (a retried batch overwrites its own folder).
+Sinks are exactly-once and never delete: the Parquet file sink records
+committed files in its own log, and ``foreachBatch`` sinks write each
+micro-batch to a new folder named by its batch id (a retried batch whose
+folder was already committed leaves it as it is).
 """
 
 from __future__ import annotations
@@ -63,7 +64,8 @@ def dedup_to_silver(spark: SparkSession, source_dir: str, silver_path: str, seen
     Within a micro-batch the earliest ``src_order`` per content is kept (an
     aggregation, so copies collapse map-side); against earlier batches a
     store of content fingerprints decides.  Both outputs of batch ``b`` go to
-    folders ``batch=b``; a retried batch ignores and rewrites its own folder.
+    folders ``batch=b``; a retried batch keeps a folder that was already
+    committed and only writes what is missing.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
         firsts = keep_first_per_content(batch, CONTENT_COLUMNS).withColumn("fp", content_fingerprint())
@@ -71,9 +73,9 @@ def dedup_to_silver(spark: SparkSession, source_dir: str, silver_path: str, seen
         if seen_before is not None:
             firsts = firsts.join(seen_before.select("fp"), "fp", "left_anti")
         out = f"{silver_path}/batch={batch_id}"
-        firsts.select(*COMPLAINT_COLUMNS).write.mode("overwrite").parquet(out)
+        firsts.select(*COMPLAINT_COLUMNS).write.mode("ignore").parquet(out)
         stored = spark.read.parquet(out)
-        stored.select(content_fingerprint().alias("fp")).write.mode("overwrite").parquet(f"{seen_path}/batch={batch_id}")
+        stored.select(content_fingerprint().alias("fp")).write.mode("ignore").parquet(f"{seen_path}/batch={batch_id}")
 
     stream = complaint_stream(spark, source_dir, max_files_per_trigger)
     query = (stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
@@ -102,19 +104,27 @@ def scorecard_to_table(spark: SparkSession, source_dir: str, result_path: str, c
     No watermark: a record opened long ago still updates its month.  The
     state holds one entry per (company, month), which is bounded by the
     number of companies and months, not by the number of records.  Each
-    micro-batch rewrites the (small) result table.
+    micro-batch writes the full (small) result as a new ``batch=b`` version;
+    :func:`latest_scorecard` reads the newest.
     """
     stream = with_opening(complaint_stream(spark, source_dir, max_files_per_trigger))
     agg = stream.groupBy("company", "opened_year", "opened_month").agg(*scorecard_measures())
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result_path)
+        batch.write.mode("ignore").parquet(f"{result_path}/batch={batch_id}")
 
     query = (agg.writeStream.outputMode("complete").foreachBatch(publish)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     return _run(query)
 
 
+def latest_scorecard(spark: SparkSession, result_path: str) -> DataFrame:
+    """The scorecard as of the newest completed micro-batch."""
+    versions = spark.read.option("basePath", result_path).parquet(result_path)
+    newest = versions.agg(F.max("batch")).scalar()
+    return versions.where(F.col("batch") == newest).drop("batch")
+
+
 # --------------------------------------------------------------------------- daily intake
 
 def daily_intake_to_table(spark: SparkSession, source_dir: str, updates_path: str, checkpoint: str,
@@ -139,7 +149,7 @@ def daily_intake_to_table(spark: SparkSession, source_dir: str, updates_path: st
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         (batch.select(F.col("w.start").alias("window_start"), "protocol", "records", "late")
-              .write.mode("overwrite").parquet(f"{updates_path}/batch={batch_id}"))
+              .write.mode("ignore").parquet(f"{updates_path}/batch={batch_id}"))
 
     query = (per_case.writeStream.outputMode("update").foreachBatch(publish)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

@@ -43,8 +43,12 @@ def test_second_load_keeps_existing_tables(spark, workdir):
     published = warehouse.publish_star(spark, second, f"{workdir}/gold", mode="ignore")
     counts = {r["table_name"]: r["row_count"] for r in published.row_counts().collect()}
     assert counts["fact_complaints"] == 3 and counts["dim_company"] == 2
-    replaced = warehouse.publish_star(spark, second, f"{workdir}/gold", mode="overwrite")
-    assert {r["table_name"]: r["row_count"] for r in replaced.row_counts().collect()}["fact_complaints"] == 8
+    with pytest.raises(Exception):
+        warehouse.publish_star(spark, second, f"{workdir}/gold", mode="errorifexists")
+    with pytest.raises(ValueError):
+        warehouse.publish_star(spark, second, f"{workdir}/gold", mode="overwrite")
+    fresh = warehouse.publish_star(spark, second, f"{workdir}/gold2", mode="errorifexists")
+    assert {r["table_name"]: r["row_count"] for r in fresh.row_counts().collect()}["fact_complaints"] == 8
     first.release()
     second.release()
 
@@ -71,7 +75,7 @@ def test_incremental_append_skips_repeated_deliveries(spark, workdir):
     warehouse.append_new_deliveries(spark, rows.where("source_file = 'd0.csv'"), silver, log, 1)
     warehouse.append_new_deliveries(spark, rows, silver, log, 2)
     warehouse.append_new_deliveries(spark, rows, silver, log, 3)
-    stored = warehouse.read_appended_silver(spark, silver, COMPLAINT_COLUMNS)
+    stored = warehouse.read_appended_silver(spark, silver, log, COMPLAINT_COLUMNS)
     assert sorted(stored.collect()) == sorted(rows.collect())
     summary = {r["source_file"]: (r["appended"], r["skipped_reloads"]) for r in warehouse.load_log_summary(spark, log).collect()}
     assert summary == {"d0.csv": (3, 2), "d1.csv": (3, 1), "d2.csv": (3, 1)}
@@ -113,7 +117,7 @@ def test_stream_restart_loses_and_duplicates_nothing(spark, workdir):
     assert stored.agg(F.count_distinct("src_order")).collect()[0][0] == 10
 
 
-def test_stored_state_merge_rewrites_only_touched_buckets(spark, workdir):
+def test_stored_state_merge_adds_versions_only_for_touched_buckets(spark, workdir):
     import glob
 
     rows = complaints(spark, [{"protocol": f"P{i}", "company": "A", "status": "Open"} for i in range(40)])
@@ -124,12 +128,23 @@ def test_stored_state_merge_rewrites_only_touched_buckets(spark, workdir):
                                  schema)
     state, applied, orphans = f"{workdir}/state", f"{workdir}/applied", f"{workdir}/orphans"
     changes.create_state_table(spark, rows, state)
-    before = {p: os.path.getmtime(p) for p in glob.glob(f"{state}/bucket=*/*.parquet")}
-    assert changes.merge_into_state_table(spark, msgs, state, applied, orphans, f"{workdir}/s1") == 1
-    assert changes.merge_into_state_table(spark, msgs, state, applied, orphans, f"{workdir}/s2") == 0
-    after = {p: os.path.getmtime(p) for p in glob.glob(f"{state}/bucket=*/*.parquet")}
-    kept = [p for p in before if p in after and after[p] == before[p]]
-    assert len(kept) >= len(before) - 1
-    final = {r["protocol"]: r for r in changes.public_state(spark.read.parquet(state)).collect()}
+    base_files = sorted(glob.glob(f"{state}/version=0/bucket=*/*.parquet"))
+    assert changes.merge_into_state_table(spark, msgs, state, applied, orphans) == 1
+    assert changes.merge_into_state_table(spark, msgs, state, applied, orphans) == 0
+    assert sorted(glob.glob(f"{state}/version=0/bucket=*/*.parquet")) == base_files
+    assert len(glob.glob(f"{state}/version=1/bucket=*")) == 1 and not glob.glob(f"{state}/version=2")
+    final = {r["protocol"]: r for r in changes.public_state(changes.read_state(spark, state)).collect()}
     assert len(final) == 40 and final["P1"]["status"] == "Closed" and final["P1"]["updates_applied"] == 1
     assert [r["protocol"] for r in spark.read.parquet(orphans).collect()] == ["NOPE"]
+
+
+def test_interrupted_delivery_is_not_read_and_loads_again(spark, workdir):
+    rows = complaints(spark, [{"company": "A", "source_file": "d0.csv"} for _ in range(4)])
+    silver, log = f"{workdir}/silver", f"{workdir}/log"
+    # Rows written without their log entry, as when a run stops in between.
+    rows.withColumn("load_id", F.lit("stopped")).select(*[c for c in rows.columns if c != "source_file"],
+                                                        "load_id", "source_file") \
+        .write.partitionBy("source_file").parquet(silver)
+    warehouse.append_new_deliveries(spark, rows, silver, log, 1)
+    stored = warehouse.read_appended_silver(spark, silver, log, COMPLAINT_COLUMNS)
+    assert sorted(stored.collect()) == sorted(rows.collect())

@@ -23,10 +23,14 @@ def test_fact_lookups_broadcast_and_numbering_is_distributed(spark, small_source
     builder = StarBuilder(complaint_rows(spark, small_source))
     plan = builder.fact_keys()._jdf.queryExecution().executedPlan().toString()
     assert plan.count("BroadcastHashJoin") == 4
-    fact_plan = _plan(builder.fact)
-    assert "SinglePartition" not in fact_plan
-    ranged = builder._fact.cached._jdf.queryExecution().optimizedPlan().toString().lower()
-    assert "repartitionbyexpression" in ranged or "rangepartitioning" in ranged
+    builder.fact.count()
+    ranged = builder._fact.cached._jdf.queryExecution().executedPlan().toString()
+    # The fact is ordered by range partitions on src_order, never in one task
+    # (only counted, small dimensions are numbered in a single range).
+    import re
+
+    ranges = [int(n) for n in re.findall(r"rangepartitioning\(src_order#\d+L ASC NULLS FIRST, (\d+)\)", ranged)]
+    assert ranges and min(ranges) > 1
     builder.release()
 
 

@@ -31,7 +31,7 @@ def dedup_records(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def clean_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the clean silver table to a fresh folder and return it read back."""
-    path = fresh_dir(shared_work_dir(spark, create_if_unset=True), "clean-silver") + "/complaints"
+    path = fresh_dir(shared_work_dir(spark), "clean-silver") + "/complaints"
     cleaning.clean_silver(complaint_rows(spark, source_dir)).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
@@ -50,7 +50,7 @@ def delivery_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quarantine_bad_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write valid rows and the quarantine side by side; return the quarantine."""
-    base = fresh_dir(shared_work_dir(spark, create_if_unset=True), "quarantine")
+    base = fresh_dir(shared_work_dir(spark), "quarantine")
     valid, bad = cleaning.split_quarantine(complaint_rows(spark, source_dir))
     valid.write.mode("errorifexists").parquet(f"{base}/valid")
     bad.write.mode("errorifexists").parquet(f"{base}/quarantine")
@@ -91,7 +91,7 @@ def upsert_complaint_state(spark: SparkSession, source_dir: str) -> DataFrame:
     The second merge finds every message already applied and rewrites
     nothing, which is what makes re-running a delivery safe.
     """
-    base = fresh_dir(shared_work_dir(spark, create_if_unset=True), "case-state")
+    base = fresh_dir(shared_work_dir(spark), "case-state")
     state, applied, orphans = f"{base}/state", f"{base}/applied", f"{base}/orphans"
     changes.create_state_table(spark, complaint_rows(spark, source_dir), state)
     updates = complaint_updates(spark, source_dir)

@@ -11,6 +11,6 @@ from querela.sources.tables import complaint_rows
 
 def partitioned_silver_write(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write silver partitioned by opening year and month; report rows per partition."""
-    path = fresh_dir(shared_work_dir(spark, create_if_unset=True), "silver-by-month") + "/complaints"
+    path = fresh_dir(shared_work_dir(spark), "silver-by-month") + "/complaints"
     write_partitioned_silver(complaint_rows(spark, source_dir), path)
     return partition_row_counts(spark, path)

@@ -48,7 +48,7 @@ def star_integrity_checks(spark: SparkSession, source_dir: str) -> DataFrame:
 def wide_table_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the star, replace the wide table in a mart namespace, return it by name."""
     star = _star(spark, source_dir)
-    work = fresh_dir(shared_work_dir(spark, create_if_unset=True), "wide")
+    work = fresh_dir(shared_work_dir(spark), "wide")
     tables = star.tables()
     rows = {n: star.dimension_rows(n) for n in [*DIMENSIONS, "dim_calendar"]}
     wide = wide_table(tables["fact_complaints"], tables, rows)
@@ -84,7 +84,7 @@ def scorecard_preview(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def build_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build, check and publish the six star tables; report their row counts."""
-    work = fresh_dir(shared_work_dir(spark, create_if_unset=True), "gold")
+    work = fresh_dir(shared_work_dir(spark), "gold")
     star = _star(spark, source_dir)
     published = publish_star(spark, star, work)
     star.release()
@@ -93,7 +93,7 @@ def build_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def publish_marts_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the star, reset the mart namespace and publish the three views."""
-    work = fresh_dir(shared_work_dir(spark, create_if_unset=True), "marts")
+    work = fresh_dir(shared_work_dir(spark), "marts")
     star = _star(spark, source_dir)
     published = publish_star(spark, star, work)
     star.release()

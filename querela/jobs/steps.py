@@ -28,7 +28,7 @@ def source_view(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def parquet_sink(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write every record to a silver Parquet table and read it back."""
-    path = fresh_dir(shared_work_dir(spark, create_if_unset=True), "silver") + "/complaints"
+    path = fresh_dir(shared_work_dir(spark), "silver") + "/complaints"
     write_silver(complaint_rows(spark, source_dir), path)
     return spark.read.parquet(path)
 
@@ -41,7 +41,7 @@ def parquet_scan(spark: SparkSession, source_dir: str) -> DataFrame:
 def catalog_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the star and the marts, then read the scorecard view back by its catalog name."""
     star = StarBuilder(complaint_rows(spark, source_dir))
-    published = publish_star(spark, star, fresh_dir(shared_work_dir(spark, create_if_unset=True), "gold"))
+    published = publish_star(spark, star, fresh_dir(shared_work_dir(spark), "gold"))
     star.release()
     views = publish_marts(spark, published, namespace=f"mart_{uuid.uuid4().hex[:10]}")
     return spark.table(views["company_scorecard"])

@@ -7,10 +7,11 @@ way to find the shared folder where jobs may cut lineage.
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -42,32 +43,31 @@ def build_session(app_name: str = "querela", master: str | None = None,
     return builder.getOrCreate()
 
 
-def shared_work_dir(spark: SparkSession, create_if_unset: bool = False) -> str:
+def shared_work_dir(spark: SparkSession) -> str:
     """Return the shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be a shared file system (HDFS, object store) so
-    that written intermediate tables survive the loss of any executor.  Only
-    when ``create_if_unset`` is true (tests, single-machine runs) is a fresh
-    local folder made and registered as the checkpoint directory.
+    that written intermediate tables survive the loss of any executor.  A
+    single-machine session (``local[...]``) without the setting gets a fresh
+    local folder; any other session without it is an error.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = spark.sparkContext.getCheckpointDir()
+    current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    if not create_if_unset:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    path = tempfile.mkdtemp(prefix="querela-work-")
-    spark.sparkContext.setCheckpointDir(path)
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder that all executors share")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="querela-work-"))
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def fresh_dir(base: str, name: str) -> str:
-    """A new, unused sub-folder path under ``base`` for one run's output."""
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    if "://" not in base:
-        os.makedirs(base, exist_ok=True)
-        return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
-    import uuid
+    """A new, unused sub-folder path under ``base`` for one run's output; Spark's writers create it."""
     return f"{base}/{name}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to the shared work folder and read it back, so that later steps neither
+    recompute it nor depend on executors that may be lost."""
+    path = fresh_dir(shared_work_dir(df.sparkSession), name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from querela.llm import language, mixing, packing, secrets, simhash
+from querela.llm import language, mixing, near_vectors, packing, secrets, simhash, top_k
+from querela.llm.vectors import all_finite
 
 
 def documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -38,3 +39,18 @@ def mixed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """The place of every piece of every document in training sequences."""
     return packing.pack_sequences(documents(spark, source_dir))
+
+
+def embedding_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding's number of near duplicates, its group, and whether it stands for the group."""
+    vectors = spark.read.parquet(f"{source_dir}/embeddings.parquet")
+    groups = near_vectors.near_vector_groups(vectors, min_cosine=0.9)
+    return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five embeddings with the highest integer inner product for every fiftieth embedding."""
+    vectors = spark.read.parquet(f"{source_dir}/embeddings.parquet").where(all_finite(F.col("embedding")))
+    scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    vectors = vectors.select(F.col("vec_id").alias("id"), scaled.alias("vector"))
+    return top_k.top_k(vectors.where("id % 50 = 0"), vectors, k=5)

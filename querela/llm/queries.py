@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from querela.llm import language, mixing, near_vectors, packing, secrets, simhash, top_k
+from querela.llm import language, mixing, near_vectors, packing, repeats, secrets, simhash, top_k
 from querela.llm.vectors import all_finite
 
 
@@ -54,3 +54,11 @@ def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
     vectors = vectors.select(F.col("vec_id").alias("id"), scaled.alias("vector"))
     return top_k.top_k(vectors.where("id % 50 = 0"), vectors, k=5)
+
+
+def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document once strings of 400 bytes that occur elsewhere are removed."""
+    kept = repeats.remove_repeats(documents(spark, source_dir), min_bytes=400)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return kept.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                       F.sha2("kept", 256).alias("kept_sha256"))

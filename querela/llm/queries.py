@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from querela.llm import language, mixing, near_vectors, packing, repeats, secrets, simhash, top_k
+from querela.llm import language, mixing, near_vectors, packing, repeats, scoring, secrets, simhash, top_k
 from querela.llm.vectors import all_finite
 
 
@@ -62,3 +62,10 @@ def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
     return kept.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How probable every document is under models learned from four fifths of them."""
+    apart = language.held_out(5, 1)
+    scores = scoring.score_texts(documents(spark, source_dir), ~apart)
+    return scores.select("doc_id", apart.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "n_bytes", "bits_per_byte")

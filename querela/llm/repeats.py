@@ -20,7 +20,7 @@ from querela.session import stored
 MIN_BYTES = 400
 ANCHOR_BYTES = 32
 STARTS_AT_ONCE = 1 << 19
-SHARD_BYTES = 4 << 20  # text of one suffix array
+SHARD_BYTES = 1 << 20  # text of one suffix array
 POSITION = np.uint64((1 << 20) - 1)
 
 
@@ -47,11 +47,16 @@ def anchored_runs(data: np.ndarray, min_bytes: int) -> Iterator[tuple[np.ndarray
 def _file_runs(min_bytes: int):
     def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            for doc_id, text_key, text in part.itertuples(index=False):
+            found, content, row = [np.zeros((3, 0), np.int64)], [], [np.zeros(0, np.int64)]
+            for k, text in enumerate(part["text"]):
                 text = text.encode()
-                for anchor, start, n in anchored_runs(np.frombuffer(text, np.uint8), min_bytes):
-                    content = [xxhash.xxh3_128_digest(text[a:a + k + min_bytes - 1]) for a, k in zip(start.tolist(), n.tolist())]
-                    yield pd.DataFrame({"doc_id": doc_id, "text_key": text_key, "anchor": anchor, "content": content, "start": start, "n": n})
+                for runs in anchored_runs(np.frombuffer(text, np.uint8), min_bytes):
+                    found.append(np.stack(runs))
+                    content += [xxhash.xxh3_64_intdigest(text[a:a + n + min_bytes - 1]) for a, n in found[-1][1:].T.tolist()]
+                    row.append(np.full(len(runs[0]), k))
+            row, (anchor, start, n) = np.concatenate(row), np.hstack(found)
+            yield pd.DataFrame({"doc_id": part["doc_id"].to_numpy()[row], "text_key": part["text_key"].to_numpy()[row], "anchor": anchor,
+                                "content": np.array(content, np.uint64).view(np.int64), "start": start, "n": n})
     return run
 
 
@@ -63,19 +68,34 @@ def _words(data: np.ndarray) -> np.ndarray:
     return value
 
 
+def _order(*keys: tuple[np.ndarray, int]) -> np.ndarray:
+    """Order by several keys of so many bits, largest first.  Where all fit in one number with the position, sorting
+    such numbers is many times faster than sorting positions."""
+    n = len(keys[0][0])
+    place = max(1, n.bit_length())
+    if sum(bits for _, bits in keys) + place > 64:
+        return np.lexsort([key for key, _ in reversed(keys)])
+    packed = np.zeros(n, np.uint64)
+    for key, bits in keys:
+        packed = packed << np.uint64(bits) | key.astype(np.uint64)
+    packed = packed << np.uint64(place) | np.arange(n, dtype=np.uint64)
+    packed.sort()
+    return (packed & np.uint64((1 << place) - 1)).astype(np.int64)
+
+
 def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
     """Suffixes in the order of their first ``depth`` bytes or more.
 
     Larsson-Sadakane refinement: suffixes sorted by their first h bytes are sorted by 2h, using the ranks of the
     suffixes h further on; those that are alone in their group are never touched again.
     """
-    words, n = _words(data), len(data)
-    order = np.argsort(words, kind="stable")
+    words, n = _words(data) >> np.uint64(24), len(data)  # five bytes
+    order = _order((words, 40))
     new = np.r_[True, words[order][1:] != words[order][:-1]]
     starts = np.flatnonzero(new)
     rank = np.zeros(n + 1, np.int64)
     rank[order] = starts[np.cumsum(new) - 1] + 1  # a group's rank is its place; zero is the end of the text
-    h = 8
+    h = 5
     while h < depth:
         alone = new & np.r_[new[1:], True]
         places = np.flatnonzero(~alone)
@@ -83,7 +103,7 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
             break
         own = order[places]
         group, further = rank[own], rank[np.minimum(own + h, n)]
-        by = np.lexsort((further, group))
+        by = _order((np.cumsum(np.r_[False, group[1:] != group[:-1]]), (len(own) // 2).bit_length()), (further, n.bit_length()))
         own, group, further = own[by], group[by], further[by]
         order[places] = own
         cut = np.r_[True, (group[1:] != group[:-1]) | (further[1:] != further[:-1])]
@@ -190,11 +210,11 @@ def _search(min_bytes: int):
 
 
 def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
-    """``doc_id``, ``text_key`` (the text's MD5) and ``spans`` (start and end in bytes, may overlap) of the
+    """``doc_id``, ``text_key`` (a hash of the text) and ``spans`` (start and end in bytes, may overlap) of the
     parts of texts covered by strings of ``min_bytes`` that also start elsewhere."""
-    texts = docs.select("doc_id", F.md5("text").alias("text_key"), "text").where(F.octet_length("text") >= min_bytes)
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").where(F.octet_length("text") >= min_bytes)
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    runs = stored(texts.mapInPandas(_file_runs(min_bytes), f"doc_id {id_type}, text_key string, anchor long, content binary, start long, n long"), "runs")
+    runs = stored(texts.mapInPandas(_file_runs(min_bytes), f"doc_id {id_type}, text_key long, anchor long, content long, start long, n long"), "runs")
     # Equal pieces are searched once, with their number; pieces whose anchor occurs once cannot repeat.
     distinct = runs.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min("n").alias("n"), F.min(F.struct("text_key", "doc_id", "start")).alias("at"))
     size = F.sum(F.col("n") + min_bytes - 1).alias("size")
@@ -210,7 +230,7 @@ def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     shard = F.when(blocks == 1, F.pmod(F.xxhash64("anchor"), F.lit(shards))).otherwise(F.col("anchor"))
     cut = cut.select("*", shard.alias("shard"), side.alias("side"), F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("other"))
     cut = cut.select("anchor", "content", "copies", "n", "bytes", "shard", "side", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"))
-    found = cut.groupBy("shard", "low", "high").applyInPandas(_search(min_bytes), "anchor long, content binary, first long, last long")
+    found = cut.groupBy("shard", "low", "high").applyInPandas(_search(min_bytes), "anchor long, content long, first long, last long")
     span = F.struct((F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last") + min_bytes).alias("end"))
     return runs.join(found, ["anchor", "content"]).groupBy("doc_id", "text_key").agg(F.collect_set(span).alias("spans"))
 
@@ -223,7 +243,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     Rows that repeat an id are documents of their own: equal texts are copies of each other.
     """
     spans = repeated_spans(docs, min_bytes).select(F.struct("text_key", "doc_id").alias("of"), "spans")
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"), F.struct(F.md5("text").alias("text_key"), "doc_id").alias("key"))
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"), F.struct(F.xxhash64("text").alias("text_key"), "doc_id").alias("key"))
 
     def cut(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:

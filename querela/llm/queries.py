@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from querela.llm import language, mixing, near_vectors, packing, repeats, scoring, secrets, simhash, top_k
+from querela.llm import language, mixing, near_vectors, packing, passages, repeats, scoring, secrets, simhash, top_k
 from querela.llm.vectors import all_finite
 
 
@@ -69,3 +69,8 @@ def document_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     apart = language.held_out(5, 1)
     scores = scoring.score_texts(documents(spark, source_dir), ~apart)
     return scores.select("doc_id", apart.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "n_bytes", "bits_per_byte")
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Passages of 50 words or more that nearly come again elsewhere, with the place they are linked to."""
+    return passages.near_duplicate_passages(documents(spark, source_dir))

@@ -18,11 +18,6 @@ def pct(part: Column | str, whole: Column | str, digits: int = 1) -> Column:
     return F.round(F.lit(100.0) * part / F.nullif(whole, F.lit(0)), digits)
 
 
-def rounded_mean(value: Column, digits: int = 1) -> Column:
-    """Aggregate: mean of the non-NULL values rounded, NULL when there are none."""
-    return F.round(F.avg(value), digits)
-
-
 def rounded_ratio(total: Column, count: Column, digits: int = 1) -> Column:
     """Mean from a pre-aggregated (sum, count) pair, rounded; NULL when count is 0."""
     return F.round(total / F.nullif(count, F.lit(0)), digits)

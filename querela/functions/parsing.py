@@ -83,11 +83,6 @@ def iso_date(day: Column) -> Column:
     return F.date_format(day, "yyyy-MM-dd")
 
 
-def date_parts_from_key(key: Column) -> tuple[Column, Column, Column]:
-    """(year, month, day) of a yyyyMMdd key, computed without a calendar join."""
-    return ((key / 10000).cast("long"), ((key / 100).cast("long") % 100), key % 100)
-
-
 def month_index(year: Column, month: Column) -> Column:
     """Months since year 0, so that consecutive calendar months differ by 1."""
     return (year * 12 + month - 1).cast("long")

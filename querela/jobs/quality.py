@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from querela.operators import changes, cleaning, conform
 from querela.session import fresh_dir, shared_work_dir
-from querela.sources.tables import company_registry, complaint_rows, complaint_updates, municipalities
+from querela.sources.tables import (
+    company_registry, complaint_rows, complaint_updates, municipalities, update_deliveries,
+)
 
 
 def clean_strings(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -91,13 +93,21 @@ def upsert_complaint_state(spark: SparkSession, source_dir: str) -> DataFrame:
     The second merge finds every message already applied and rewrites
     nothing, which is what makes re-running a delivery safe.
     """
-    base = fresh_dir(shared_work_dir(spark), "case-state")
-    state, applied, orphans = f"{base}/state", f"{base}/applied", f"{base}/orphans"
-    changes.create_state_table(spark, complaint_rows(spark, source_dir), state)
+    table = changes.CaseStateTable(spark, fresh_dir(shared_work_dir(spark), "case-state"))
+    table.create(complaint_rows(spark, source_dir))
     updates = complaint_updates(spark, source_dir)
     for _ in (1, 2):
-        changes.merge_into_state_table(spark, updates, state, applied, orphans)
-    return changes.public_state(changes.read_state(spark, state))
+        table.merge(updates)
+    return changes.public_state(table.read())
+
+
+def case_resolution_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    return changes.case_resolution_time(complaint_rows(spark, source_dir), complaint_updates(spark, source_dir))
+
+
+def update_delivery_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return changes.delivery_reconciliation(update_deliveries(spark, source_dir), complaint_updates(spark, source_dir),
+                                           complaint_rows(spark, source_dir))
 
 
 def complaints_per_capita(spark: SparkSession, source_dir: str) -> DataFrame:

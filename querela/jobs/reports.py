@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from querela.operators.changes import first_records
 from querela.plans import reports
 from querela.sources.tables import complaint_rows
 
@@ -154,3 +155,8 @@ def company_manager_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def status_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.status_mix(complaint_rows(spark, source_dir))
+
+
+def first_contact_success(spark: SparkSession, source_dir: str) -> DataFrame:
+    rows = complaint_rows(spark, source_dir)
+    return reports.first_contact_success(first_records(rows, ["company", "opened_at", "answered"]))

@@ -82,6 +82,11 @@ def scorecard_preview(spark: SparkSession, source_dir: str) -> DataFrame:
     return mart_plans.preview(company_scorecard(spark, source_dir))
 
 
+def problem_mart_previews(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first rows of the root-cause and problem-ranking marts, as report readers see them."""
+    return mart_plans.problem_previews(root_cause(spark, source_dir), problem_ranking(spark, source_dir))
+
+
 def build_star_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build, check and publish the six star tables; report their row counts."""
     work = fresh_dir(shared_work_dir(spark), "gold")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from querela.functions import answered_flag, date_key_or_missing, parse_day
-from querela.operators.numbering import number_rows
+from querela.operators.numbering import number_integers
 from querela.plans.star import DIMENSIONS, StarBuilder, lookup_key, observed_days
 from querela.plans.warehouse import publish_marts, publish_star, write_silver
 from querela.session import fresh_dir, shared_work_dir
@@ -56,7 +56,7 @@ def case_predicate(spark: SparkSession, source_dir: str) -> DataFrame:
 def dense_row_id(spark: SparkSession, source_dir: str) -> DataFrame:
     """complaint_id = 1..N in intake order, computed without a single-task sort."""
     rows = complaint_rows(spark, source_dir).select("src_order")
-    return number_rows(rows, "src_order", "complaint_id").frame.select("src_order", "complaint_id")
+    return number_integers(rows, "src_order", "complaint_id").select("src_order", "complaint_id")
 
 
 def lookup_single_key(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,10 +7,15 @@ case number (``protocol``); time order within a case is (time, update_id).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from querela.operators.numbering import number_rows
+from querela.functions.measures import rounded_ratio
+from querela.operators.numbering import number_integers, number_rows
+from querela.operators.versions import Versions, path_exists
+from querela.plans.reports import with_opening
+from querela.schema import COMPLAINT_SCHEMA
+from querela.session import stored
 
 STATE_FIELDS = ["status", "evaluation", "answered", "closed_at", "rating", "response_days"]
 STATE_COLUMNS = ["protocol", "company", *STATE_FIELDS, "last_changed_at", "updates_applied"]
@@ -28,6 +33,12 @@ def orphan_updates(updates: DataFrame, rows: DataFrame) -> DataFrame:
     return msgs.join(known, "protocol", "left_anti").select("update_id", "protocol", "changed_at")
 
 
+def first_records(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """``protocol`` and the given columns of each case's first record (smallest ``src_order``)."""
+    first = F.min(F.struct("src_order", *columns)).alias("first")
+    return rows.groupBy("protocol").agg(first).select("protocol", *[F.col(f"first.{c}").alias(c) for c in columns])
+
+
 # --------------------------------------------------------------------------- current state
 
 def _stamp() -> Column:
@@ -107,7 +118,7 @@ def _positioned(events: DataFrame) -> DataFrame:
     The numbering range-partitions on the full sort key, so the events of one
     very busy case are spread over several tasks instead of one.
     """
-    return number_rows(events, _EVENT_ORDER, "_g").frame
+    return number_rows(events, _EVENT_ORDER, "_g")
 
 
 def _with_previous(df: DataFrame, pos: str, fields: list[str]) -> DataFrame:
@@ -135,7 +146,7 @@ def status_history(rows: DataFrame, updates: DataFrame) -> DataFrame:
     """
     events = _with_previous(_positioned(status_events(rows, updates)), "_g", ["status"])
     kept = events.where(~F.col("_has_prev") | ~F.col("status").eqNullSafe(F.col("_prev_status")))
-    numbered = number_rows(kept.select("protocol", "at", "status", "_g"), "_g", "_k").frame
+    numbered = number_integers(kept.select("protocol", "at", "status", "_g"), "_g", "_k")
     first = numbered.groupBy("protocol").agg(F.min("_k").alias("_first"))
     nxt = numbered.select((F.col("_k") - 1).alias("_k"), F.col("protocol").alias("_next_protocol"),
                           F.col("at").alias("_next_at"))
@@ -147,7 +158,7 @@ def status_history(rows: DataFrame, updates: DataFrame) -> DataFrame:
 
 def reopened_cases(rows: DataFrame, updates: DataFrame) -> DataFrame:
     """Cases whose status went from closed back to not closed, with the step count."""
-    closed = F.coalesce(F.upper(F.trim(F.col("status"))).startswith("CLOSED"), F.lit(False))
+    closed = is_closed(F.col("status"))
     events = _positioned(status_events(rows, updates).withColumn("_closed", closed))
     steps = _with_previous(events, "_g", ["_closed"])
     reopen = F.col("_has_prev") & F.col("_prev__closed") & ~F.col("_closed")
@@ -157,63 +168,116 @@ def reopened_cases(rows: DataFrame, updates: DataFrame) -> DataFrame:
     return per_case.where(F.col("reopenings") > 0).select("protocol", "reopenings", F.col("_last.status").alias("last_status"))
 
 
-# --------------------------------------------------------------------------- stored case state
+# --------------------------------------------------------------------------- resolution and deliveries
 
-STATE_BUCKETS = 64
+def is_closed(status: Column) -> Column:
+    return F.coalesce(F.upper(F.trim(status)).startswith("CLOSED"), F.lit(False))
 
 
-def _bucket() -> Column:
-    return F.pmod(F.xxhash64("protocol"), F.lit(STATE_BUCKETS)).cast("int").alias("bucket")
+def case_resolution_time(rows: DataFrame, updates: DataFrame) -> DataFrame:
+    """Mean days from a case's first record to the message that first closed it, per company and opening month.
+
+    Cases closed on arrival are counted apart; messages from before the first record close nothing.
+    """
+    first = with_opening(first_records(rows, ["company", "opened_at", "loaded_at", "status"]))
+    first = first.withColumn("on_arrival", is_closed(F.col("status")))
+    closing = updates.where(is_closed(F.col("status"))).select("protocol", "changed_at")
+    closed = (first.where(~F.col("on_arrival")).select("protocol", "loaded_at").join(closing, "protocol")
+              .where(F.col("changed_at") >= F.col("loaded_at")).groupBy("protocol").agg(F.min("changed_at").alias("closed")))
+    days = F.datediff("closed", "loaded_at")
+    return first.join(closed, "protocol", "left").groupBy("company", "opened_year", "opened_month").agg(
+        F.count("*").alias("cases"), F.count_if("on_arrival").alias("closed_on_arrival"), F.count("closed").alias("resolved"),
+        rounded_ratio(F.sum(days), F.count("closed")).alias("avg_resolution_days"))
 
 
-def create_state_table(spark, rows: DataFrame, state_path: str) -> None:
-    """Write the initial case state (latest record per case) as version 0, bucketed by case number.
+def delivery_reconciliation(deliveries: DataFrame, updates: DataFrame, rows: DataFrame) -> DataFrame:
+    """Messages per delivery, with repeats, messages that never arrived and messages for unknown cases.
 
-    The state holds one row per case, so buckets are even; each bucket is
-    written by one task as one file.
+    One more row, without a name, covers messages that no delivery lists.
     """
-    state = base_state(rows).withColumn("bucket", _bucket())
-    (state.repartition("bucket").write.mode("errorifexists").partitionBy("bucket")
-          .parquet(f"{state_path}/version=0"))
+    cases = rows.select("protocol").distinct().withColumn("known", F.lit(True))
+    messages = (updates.select("update_id", "protocol").distinct().join(cases, "protocol", "left")
+                .select("update_id", F.lit(True).alias("arrived"), F.col("known").isNull().alias("orphan")))
+    first = deliveries.groupBy("update_id").agg(F.min(F.struct("delivered_at", "delivery_row_id")).alias("first"))
+    listed = deliveries.join(first, "update_id").join(messages, "update_id", "left").groupBy("delivery_name").agg(
+        F.min("delivered_at").alias("delivered_at"), F.count("*").alias("messages"),
+        F.count_if(F.col("first.delivery_row_id") != F.col("delivery_row_id")).alias("duplicates"),
+        F.count_if(F.col("arrived").isNull()).alias("missing"), F.count_if("orphan").alias("orphans"))
+    unlisted = messages.join(first, "update_id", "left_anti").agg(F.count("*").alias("messages"), F.count_if("orphan").alias("orphans"))
+    zero = F.lit(0).cast("long")
+    return listed.union(unlisted.select(F.lit(None).cast("string"), F.lit(None).cast("timestamp_ntz"), "messages", zero, zero, "orphans"))
 
 
-def read_state(spark, state_path: str) -> DataFrame:
-    """Current case state: for every bucket, its newest version."""
-    versions = spark.read.option("basePath", state_path).parquet(state_path)
-    newest = versions.groupBy("bucket").agg(F.max("version").alias("version"))
-    return versions.join(newest, ["bucket", "version"], "left_semi").drop("version")
+# --------------------------------------------------------------------------- stored case state
+
+CASES_PER_BUCKET = 1_000_000
+APPLIED_SCHEMA = "update_id long"
+ORPHAN_SCHEMA = "update_id long, protocol string, changed_at timestamp_ntz"
 
 
-def merge_into_state_table(spark, messages: DataFrame, state_path: str, applied_path: str, orphan_path: str) -> int:
-    """Merge change messages into the stored case state; returns the number applied.
+class CaseStateTable:
+    """The current state of all cases, stored in buckets by case number.
 
-    Only buckets holding a case with a new message get a new version (written
-    next to the old ones, which stay in place); every other bucket is not
-    touched.  The applied-message log is appended after the new version and
-    is what makes a rerun apply nothing.  Messages for unknown cases are
-    appended (once) to the orphan report instead of creating cases.
+    A merge writes the buckets it changes, the messages it used and a list of
+    all current buckets to one new folder, which counts once it is logged; so a
+    merge that stops halfway leaves nothing behind and can be run again.
     """
-    from querela.plans.warehouse import _exists
 
-    state = read_state(spark, state_path)
-    versions = spark.read.option("basePath", state_path).parquet(state_path)
-    next_version = int(versions.agg(F.max("version")).collect()[0][0]) + 1
-    applied = spark.read.parquet(applied_path) if _exists(spark, applied_path) else None
-    msgs = distinct_messages(messages)
-    if applied is not None:
-        msgs = msgs.join(applied.select("update_id"), "update_id", "left_anti")
-    if _exists(spark, orphan_path):
-        msgs = msgs.join(spark.read.parquet(orphan_path).select("update_id"), "update_id", "left_anti")
-    orphans = msgs.join(state.select("protocol"), "protocol", "left_anti")
-    orphans.select("update_id", "protocol", "changed_at").write.mode("append").parquet(orphan_path)
-    known = msgs.join(state.select("protocol"), "protocol", "left_semi").persist()
-    applied_now = known.count()
-    if applied_now:
-        touched = known.select(_bucket()).distinct()
-        affected = state.join(touched, "bucket", "left_semi")
-        merged, used = merge_changes(affected.drop("bucket"), known)
-        (merged.withColumn("bucket", _bucket()).repartition("bucket")
-               .write.mode("errorifexists").partitionBy("bucket").parquet(f"{state_path}/version={next_version}"))
-        used.write.mode("append").parquet(applied_path)
-    known.unpersist()
-    return applied_now
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.versions = spark, Versions(spark, path)
+
+    def create(self, rows: DataFrame, cases_per_bucket: int = CASES_PER_BUCKET) -> None:
+        """Store the latest record of each case; the number of buckets follows the number of cases."""
+        state = stored(base_state(rows), "cases")
+        buckets = state.count() // cases_per_bucket + 1
+        self._publish(state, range(buckets), {b: None for b in range(buckets)})
+
+    def _publish(self, state: DataFrame, changed, current: dict[int, str | None],
+                 applied: DataFrame | None = None, orphans: DataFrame | None = None) -> None:
+        folder = self.versions.new_folder()
+        bucket = F.pmod(F.xxhash64("protocol"), F.lit(len(current))).cast("int")
+        state.withColumn("bucket", bucket).repartition("bucket").write.partitionBy("bucket").parquet(f"{folder}/state")
+        empty = self.spark.createDataFrame
+        (empty([], APPLIED_SCHEMA) if applied is None else applied).write.parquet(f"{folder}/applied")
+        (empty([], ORPHAN_SCHEMA) if orphans is None else orphans).write.parquet(f"{folder}/orphans")
+        current = current | {b: f"{folder}/state/bucket={b}" for b in changed}
+        self.spark.createDataFrame([*current.items()], "bucket int, path string").coalesce(1).write.parquet(f"{folder}/buckets")
+        self.versions.record(self.versions.next_number(), folder)
+
+    def _buckets(self) -> dict[int, str]:
+        return {r.bucket: r.path for r in self.spark.read.parquet(f"{self.versions.newest()}/buckets").collect()}
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        schema = base_state(self.spark.createDataFrame([], COMPLAINT_SCHEMA)).schema
+        present = [p for p in paths if path_exists(self.spark, p)]  # a bucket without cases has no folder
+        return self.spark.read.schema(schema).parquet(*present) if present else self.spark.createDataFrame([], schema)
+
+    def read(self) -> DataFrame:
+        """The current state of every case."""
+        return self._read(list(self._buckets().values()))
+
+    def orphans(self) -> DataFrame:
+        """Messages whose case is unknown, each reported once."""
+        return self.spark.read.schema(ORPHAN_SCHEMA).parquet(*[f"{f}/orphans" for f in self.versions.folders().values()])
+
+    def applied(self) -> DataFrame:
+        return self.spark.read.schema(APPLIED_SCHEMA).parquet(*[f"{f}/applied" for f in self.versions.folders().values()])
+
+    def merge(self, messages: DataFrame) -> int:
+        """Merge change messages and return how many were new; used ones and known orphans are skipped.
+
+        Only buckets that hold a case with a new message are read in full and written again.
+        """
+        buckets = self._buckets()
+        messages = distinct_messages(messages.select("update_id", "protocol", "changed_at", *STATE_FIELDS))
+        messages = messages.join(self.applied().union(self.orphans().select("update_id")), "update_id", "left_anti")
+        cases = self.read().select("protocol", F.lit(True).alias("known"))
+        messages = stored(messages.join(cases, "protocol", "left"), "messages")
+        known = messages.where("known").drop("known")
+        bucket = F.pmod(F.xxhash64("protocol"), F.lit(len(buckets))).cast("int").alias("bucket")
+        changed = [r.bucket for r in known.select(bucket).distinct().collect()]
+        orphans = messages.where("known is null").select("update_id", "protocol", "changed_at")
+        if changed or orphans.limit(1).count():
+            merged, used = merge_changes(self._read([buckets[b] for b in changed]), known)
+            self._publish(merged, changed, buckets, used, orphans)
+        return known.count()

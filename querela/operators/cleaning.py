@@ -117,27 +117,17 @@ def delivery_reconciliation(rows: DataFrame) -> DataFrame:
     """Per delivered file: records, load time span, and records re-sending earlier content.
 
     A record is re-sent when an equal content has a smaller ``src_order``
-    anywhere in the table.  Counts are first collapsed to one row per
-    (content, file); the window over a content then holds one row per file
-    carrying it, however many copies there are.
+    anywhere in the table; so all records of a file are, but for those that are
+    the first of their content.
     """
     per_file = rows.groupBy("source_file").agg(
         F.count("*").alias("records"), F.min("loaded_at").alias("first_loaded_at"),
         F.max("loaded_at").alias("last_loaded_at"))
-    by_content = rows.groupBy(*CONTENT_COLUMNS, "source_file").agg(
-        F.count("*").alias("n"), F.min("src_order").alias("first"))
-    group_first = F.min("first").over(_content_window())
-    resent = by_content.select("source_file", (F.col("n") - F.when(F.col("first") == group_first, 1)
-                                               .otherwise(0)).alias("resent"))
-    resent_per_file = resent.groupBy("source_file").agg(F.sum("resent").cast("long").alias("resent"))
-    return per_file.join(resent_per_file, "source_file", "left").select(
+    firsts = rows.groupBy(*CONTENT_COLUMNS).agg(F.min(F.struct("src_order", "source_file")).alias("_first"))
+    firsts = firsts.groupBy(F.col("_first.source_file").alias("source_file")).agg(F.count("*").alias("_firsts"))
+    return per_file.join(firsts, "source_file", "left").select(
         "source_file", "records", "first_loaded_at", "last_loaded_at",
-        F.coalesce("resent", F.lit(0)).cast("long").alias("resent"))
-
-
-def _content_window():
-    from pyspark.sql import Window
-    return Window.partitionBy(*CONTENT_COLUMNS)
+        (F.col("records") - F.coalesce("_firsts", F.lit(0))).alias("resent"))
 
 
 def column_profile(rows: DataFrame) -> DataFrame:

@@ -1,50 +1,48 @@
-"""Dense numbering 1..N in the order of a unique column, without a global sort task.
+"""Dense numbering 1..N in the order of unique columns, without a global sort task.
 
 A global ``row_number() OVER (ORDER BY x)`` moves every row into one task.
-Instead the rows are range-partitioned on the order column (Spark samples the
-bounds, so even clustered or skewed values give balanced ranges), sorted
-inside each range, and given a position inside their range.  One small
-aggregate counts the rows per range; a running sum of those counts (one
-value per range, so its size is bounded by the partition count, not the
-data) gives each range its offset.
+Here rows are numbered inside ranges, and one small aggregate counts the rows
+of each range; running sums of those counts (one value per range) give each
+range its offset, joined as a small table.
+
+Positions never depend on a cache: an integer column is cut into ranges by
+arithmetic, and ranges that Spark samples are written before they are counted.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from querela.session import stored
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 _LOCAL_MASK = (1 << _LOCAL_BITS) - 1
 
-# Target size of one numbered range; the range count grows with the input.
+# A range of a unique integer column spans 2^20 values, so it never holds more rows than one task can sort.
+RANGE_BITS = 20
+# Target size of one sampled range; the range count grows with the input.
 RANGE_TARGET_BYTES = 256 * 1024 * 1024
-MAX_RANGES = 1 << 16
+UNKNOWN_BYTES = 1 << 60  # Catalyst's estimate for inputs of unknown size is larger
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of a frame (file sizes for scans, propagated through the plan).
+def estimated_bytes(df: DataFrame) -> int | None:
+    """Catalyst's size estimate of a frame, or None if it gives none.
 
     Through joins the propagated figure can be far too large; use
     :func:`input_bytes` to size work by what is actually read.
     """
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return 0
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return size if 0 < size < UNKNOWN_BYTES else None
 
 
 def input_bytes(df: DataFrame) -> int:
     """Total size of the plan's leaf inputs (file sizes of the scanned tables, cached data)."""
-    try:
-        leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
-        return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
-    except Exception:
-        return 0
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size())]
+    return sum(size for size in sizes if size < UNKNOWN_BYTES)
 
 
 def ranges_for(df: DataFrame, target_bytes: int = RANGE_TARGET_BYTES) -> int:
@@ -53,63 +51,57 @@ def ranges_for(df: DataFrame, target_bytes: int = RANGE_TARGET_BYTES) -> int:
     Each range is sorted and numbered by one task, so the count is chosen to
     keep a range near ``target_bytes`` whatever the table size.
     """
-    base = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return max(base, min(-(-input_bytes(df) // target_bytes), MAX_RANGES))
+    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-input_bytes(df) // target_bytes))
+
+
+def _with_offsets(df: DataFrame, ranges: DataFrame, range_col: str) -> DataFrame:
+    """Add ``_offset``, the number of rows in lower ranges; ``ranges`` has the range of every row."""
+    sizes = ranges.groupBy(range_col).agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy(range_col).rowsBetween(Window.unboundedPreceding, -1))
+    return df.join(sizes.select(range_col, F.coalesce(before, F.lit(0)).alias("_offset")), range_col)
+
+
+def number_integers(df: DataFrame, order_col: str, id_col: str, count_from: DataFrame | None = None,
+                    range_bits: int = RANGE_BITS) -> DataFrame:
+    """Add ``id_col`` = 1..N following a unique, non-null integer column.
+
+    Suited to columns that run without large gaps, such as a position in the
+    intake: ranges are as many as the column's span needs.  The plan runs no
+    job of its own and gives the same numbers whenever it is evaluated.
+    ``count_from`` may name a frame with the same values that is cheaper to read.
+    """
+    ranges = (df if count_from is None else count_from).select(F.shiftright(order_col, range_bits).alias("_range"))
+    ranged = _with_offsets(df.withColumn("_range", F.shiftright(order_col, range_bits)), ranges, "_range")
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(order_col))
+    return ranged.withColumn(id_col, (F.col("_offset") + place).cast("long")).drop("_range", "_offset")
+
+
+def number_rows(df: DataFrame, order_cols: str | list[str], id_col: str, ranges: int | None = None) -> DataFrame:
+    """Add ``id_col`` = 1..N following ascending ``order_cols`` (together unique; NULLs sort first).
+
+    Spark samples the bounds of the ranges, so even clustered or skewed values
+    give balanced ones.  The ranges are written to the shared work folder
+    once: sampling again could move their bounds.
+    """
+    order = [order_cols] if isinstance(order_cols, str) else list(order_cols)
+    ranged = stored(df.repartitionByRange(ranges or ranges_for(df), *order).sortWithinPartitions(*order)
+                    .withColumn("_pos", F.monotonically_increasing_id()), "numbered")
+    ranged = ranged.withColumn("_range", F.shiftright("_pos", _LOCAL_BITS))
+    numbered = _with_offsets(ranged, ranged, "_range")
+    place = F.col("_offset") + F.col("_pos").bitwiseAND(F.lit(_LOCAL_MASK)) + 1
+    return numbered.withColumn(id_col, place.cast("long")).drop("_pos", "_range", "_offset")
 
 
 @dataclass
 class Numbered:
-    """A numbered frame, how many rows it has, and the caches to release."""
+    """A numbered dimension, how many rows it has, and its cache."""
 
     frame: DataFrame
     rows: int
     cached: DataFrame
-    also_cached: tuple[DataFrame, ...] = ()
 
     def release(self) -> None:
         self.cached.unpersist()
-        for df in self.also_cached:
-            df.unpersist()
-
-
-def number_rows(df: DataFrame, order_col: str | list[str], id_col: str, ranges: int | None = None,
-                storage: StorageLevel = StorageLevel.MEMORY_AND_DISK,
-                then: Callable[[DataFrame], DataFrame] | None = None) -> Numbered:
-    """Add ``id_col`` = 1..N following ascending ``order_col`` (one column or several;
-    together unique; NULLs sort first).
-
-    The range-partitioned frame is persisted so that the count pass and the
-    numbering pass see the same ranges; if an executor is lost its blocks are
-    recomputed from the same shuffle, so positions stay stable.
-
-    ``then`` is applied after positions are assigned and before persisting:
-    row-wise work placed there (lookups, parsing) runs once, on the way into
-    the cache, and not in the range-sampling pass, which only needs the order
-    column of the input.
-    """
-    n = ranges or ranges_for(df)
-    order = [order_col] if isinstance(order_col, str) else list(order_col)
-    ranged = (df.repartitionByRange(n, *[F.col(c) for c in order])
-                .sortWithinPartitions(*order)
-                .withColumn("_pos", F.monotonically_increasing_id()))
-    if then is not None:
-        ranged = then(ranged)
-    ranged = ranged.persist(storage)
-    sizes = (ranged.groupBy(F.shiftright("_pos", _LOCAL_BITS).alias("_range"))
-                   .agg(F.count(F.lit(1)).alias("_n"))
-                   .collect())
-    offsets, running = [], 0
-    for row in sorted(sizes, key=lambda r: r["_range"]):
-        offsets.append((int(row["_range"]), running))
-        running += int(row["_n"])
-    if offsets:
-        offset_of = F.create_map(*[F.lit(v) for pair in offsets for v in pair])
-        base = F.element_at(offset_of, F.shiftright("_pos", _LOCAL_BITS))
-    else:
-        base = F.lit(0).cast("long")
-    numbered = (ranged.withColumn(id_col, (base + F.col("_pos").bitwiseAND(F.lit(_LOCAL_MASK)) + 1).cast("long"))
-                      .drop("_pos"))
-    return Numbered(numbered, running, ranged)
 
 
 def number_by_first_appearance(rows: DataFrame, keys: list[str], id_col: str,
@@ -123,17 +115,11 @@ def number_by_first_appearance(rows: DataFrame, keys: list[str], id_col: str,
     return number_aggregated(firsts, "first_seen", id_col)
 
 
-ROWS_PER_RANGE = 2_000_000
-
-
-def number_aggregated(df: DataFrame, order_col: str, id_col: str, rows_per_range: int = ROWS_PER_RANGE) -> Numbered:
-    """Number an aggregated frame whose size is only known once computed.
+def number_aggregated(df: DataFrame, order_col: str, id_col: str) -> Numbered:
+    """Number an aggregated frame by a unique integer column.
 
-    The frame is computed once and cached; its row count then sets the number
-    of ranges (one for a small dimension, so no sampling pass; more as it grows).
+    The frame is cached because lookups and writes read it several times; its
+    numbers are the same if the cache is lost.
     """
-    cached = df.persist()
-    count = cached.count()
-    numbered = number_rows(cached, order_col, id_col, ranges=max(1, -(-count // rows_per_range)))
-    numbered.also_cached = (cached,)
-    return numbered
+    cached = number_integers(df, order_col, id_col).persist()
+    return Numbered(cached, cached.count(), cached)

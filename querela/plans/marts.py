@@ -11,7 +11,8 @@ month come from the yyyyMMdd key by arithmetic instead of that join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from querela.functions.parsing import ANSWERED_SQL, NUMBER_SQL
 
@@ -99,16 +100,22 @@ def view_sql(name: str, tables: dict[str, str]) -> str:
     return f"{select.rstrip()}\nORDER BY {MART_ORDER[name]}"
 
 
-def preview(scorecard: DataFrame, n: int = 15) -> DataFrame:
-    """The first ``n`` scorecard rows in report order, numbered from 1.
+def preview(mart: DataFrame, name: str = "company_scorecard", n: int = 15) -> DataFrame:
+    """The first ``n`` rows of a mart in its report order, numbered from 1.
 
     A distributed top-k (``TakeOrderedAndProject``) picks the rows; only
     those ``n`` rows are then numbered.
     """
-    from pyspark.sql import Window
-    from pyspark.sql import functions as F
-
-    order = [F.col("opened_year").desc(), F.col("opened_month").asc(),
-             F.col("complaints").desc(), F.col("company").asc_nulls_last()]
-    top = scorecard.orderBy(*order).limit(n)
-    return top.select(F.row_number().over(Window.orderBy(*order)).cast("long").alias("position"), *scorecard.columns)
+    order = [F.expr(key.strip().split()[0]).desc() if " DESC" in key else F.expr(key.strip().split()[0]).asc_nulls_last()
+             for key in MART_ORDER[name].split(",")]
+    top = mart.orderBy(*order).limit(n)
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("long").alias("position"), *mart.columns)
+
+
+def problem_previews(root_cause: DataFrame, problem_ranking: DataFrame, n: int = 15) -> DataFrame:
+    """The previews of both problem marts in one table; a measure that a mart lacks is NULL."""
+    first = preview(root_cause, "root_cause", n).withColumn("mart_name", F.lit("root_cause"))
+    second = preview(problem_ranking, "problem_ranking", n).withColumn("mart_name", F.lit("problem_ranking"))
+    return first.unionByName(second, allowMissingColumns=True).select(
+        "mart_name", "position", "opened_year", "opened_month", "problem", "complaints", "avg_response_days",
+        "response_rate_pct", "rank_in_month")

@@ -77,10 +77,12 @@ def company_month_rollup(rows: DataFrame) -> DataFrame:
     """Counts at (company, month), (company, year), company and grand-total levels."""
     monthly = with_opening(rows).groupBy("company", "opened_year", "opened_month").agg(F.count("*").alias("n"))
     rolled = monthly.rollup("company", "opened_year", "opened_month").agg(
-        F.sum("n").cast("long").alias("complaints"), F.grouping_id().alias("_gid"))
-    level = (F.when(F.col("_gid") == 0, "month").when(F.col("_gid") == 1, "year")
-              .when(F.col("_gid") == 3, "company").otherwise("all"))
-    return rolled.select(level.alias("level"), "company", "opened_year", "opened_month", "complaints")
+        F.sum("n").cast("long").alias("complaints"), F.grouping_id().alias("_gid")).where("_gid <> 7")
+    level = F.when(F.col("_gid") == 0, "month").when(F.col("_gid") == 1, "year").otherwise("company")
+    # A rollup of no rows has no grand total, so that is an aggregate of its own.
+    total = monthly.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("complaints"))
+    return rolled.select(level.alias("level"), "company", "opened_year", "opened_month", "complaints").unionByName(
+        total.withColumn("level", F.lit("all")), allowMissingColumns=True)
 
 
 def problem_hierarchy_rollup(rows: DataFrame) -> DataFrame:
@@ -175,20 +177,34 @@ def problems_by_state_rank(rows: DataFrame, n: int = 3) -> DataFrame:
 def pareto_problems(rows: DataFrame, threshold_pct: int = 80) -> DataFrame:
     """Labels in falling order up to the first one reaching ``threshold_pct`` of all rows.
 
-    The running sum runs over one row per label (the label vocabulary, not
-    the records).  The cut-off compares exact integers.
+    Labels with equal counts follow each other, so running sums over the
+    distinct counts (few, however many labels there are) give each of these
+    groups its start; a label's own place follows from its rank in the group.
+    The cut-off compares exact integers.
     """
     counts = rows.groupBy("problem").agg(F.count("*").alias("complaints"))
-    order = _label_order("complaints", "problem")
-    w = Window.orderBy(*order)
-    ranked = counts.select(
-        F.row_number().over(w).cast("long").alias("position"), "problem", "complaints",
-        F.sum("complaints").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_cum"),
-        F.sum("complaints").over(Window.partitionBy()).alias("_total"))
-    before = F.col("_cum") - F.col("complaints")
-    kept = ranked.where(before * 100 < F.col("_total") * threshold_pct)
-    return kept.select("position", "problem", "complaints",
-                       F.round(F.lit(100.0) * F.col("_cum") / F.col("_total"), 2).alias("cumulative_pct"))
+    groups = counts.groupBy("complaints").agg(F.count("*").alias("labels"))
+    above = Window.orderBy(F.desc("complaints")).rowsBetween(Window.unboundedPreceding, -1)
+    size = F.col("labels") * F.col("complaints")
+    groups = groups.select("complaints", F.coalesce(F.sum("labels").over(above), F.lit(0)).alias("_labels"),
+                           F.coalesce(F.sum(size).over(above), F.lit(0)).alias("_rows"), F.sum(size).over(Window.partitionBy()).alias("_total"))
+    reached = lambda before: before * 100 < F.col("_total") * threshold_pct
+    rank = F.row_number().over(Window.partitionBy("complaints").orderBy(F.asc_nulls_last("problem")))
+    ranked = counts.join(groups.where(reached(F.col("_rows"))), "complaints").withColumn("_rank", rank)
+    cumulative = F.col("_rows") + F.col("_rank") * F.col("complaints")
+    return ranked.where(reached(cumulative - F.col("complaints"))).select(
+        (F.col("_labels") + F.col("_rank")).cast("long").alias("position"), "problem", "complaints",
+        F.round(F.lit(100.0) * cumulative / F.col("_total"), 2).alias("cumulative_pct"))
+
+
+def first_contact_success(cases: DataFrame) -> DataFrame:
+    """Share of cases answered on their first record, per company and opening month.
+
+    ``cases`` has one row per case: the first record's company, opening date and answered flag.
+    """
+    succeeded = F.count_if(F.coalesce(answered_flag(), F.lit(False)))
+    return with_opening(cases).groupBy("company", "opened_year", "opened_month").agg(
+        F.count("*").alias("cases"), succeeded.alias("succeeded"), pct(succeeded, F.count("*")).alias("success_pct"))
 
 
 # --------------------------------------------------------------------------- response and resolution

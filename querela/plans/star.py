@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from querela.functions import date_key, date_key_or_missing, iso_date, parse_day
 from querela.operators.numbering import (
-    Numbered, estimated_bytes, number_aggregated, number_by_first_appearance, number_rows,
+    Numbered, estimated_bytes, number_aggregated, number_by_first_appearance, number_integers,
 )
 from querela.schema import COMPANY_KEY, FACT_MEASURES, LOCATION_KEY, PROBLEM_KEY, STATUS_KEY
 
@@ -97,11 +97,17 @@ def build_dimension(rows: DataFrame, spec: DimensionSpec) -> Numbered:
     return numbered
 
 
+def small_enough(dim: DataFrame, rows: int | None, broadcast_rows: int = BROADCAST_ROWS) -> bool:
+    """Whether a dimension may be shipped whole to every task; not if either size is unknown."""
+    size = estimated_bytes(dim)
+    return rows is not None and size is not None and rows <= broadcast_rows and size <= BROADCAST_BYTES
+
+
 def lookup_key(facts: DataFrame, dim: DataFrame, spec: DimensionSpec, dim_rows: int,
                broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Left-join a dimension key onto fact rows by null-safe natural key."""
     renamed = dim.select(spec.key, *[F.col(k).alias(f"_dim_{k}") for k in spec.natural_key])
-    if dim_rows <= broadcast_rows and estimated_bytes(renamed) <= BROADCAST_BYTES:
+    if small_enough(renamed, dim_rows, broadcast_rows):
         renamed = F.broadcast(renamed)
     cond = None
     for k in spec.natural_key:
@@ -134,29 +140,25 @@ class StarBuilder:
 
     def dimension_rows(self, name: str) -> int:
         if name == "dim_calendar":
-            return self._calendar_rows
+            return self._calendar.rows
         self.dimension(name)
         return self._numbered[name].rows
 
     @cached_property
-    def _calendar_rows(self) -> int:
-        return self.dim_calendar.count()
+    def _calendar(self) -> Numbered:
+        days = build_dim_calendar(self.rows).orderBy("date_key").persist()
+        return Numbered(days, days.count(), days)
 
-    @cached_property
+    @property
     def dim_calendar(self) -> DataFrame:
-        return build_dim_calendar(self.rows).orderBy("date_key")
+        return self._calendar.frame
 
     def fact_keys(self, dims: tuple[str, ...] = tuple(DIMENSIONS)) -> DataFrame:
         """Fact rows with the requested dimension keys, date keys and measures."""
-        return self._lookups(self._fact_input(dims), dims)
-
-    def _fact_input(self, dims: tuple[str, ...]) -> DataFrame:
         needed = {"src_order", "opened_at", "closed_at", *FACT_MEASURES}
         for name in dims:
             needed.update(DIMENSIONS[name].natural_key)
-        return self.rows.select(*[c for c in self.rows.columns if c in needed])
-
-    def _lookups(self, facts: DataFrame, dims: tuple[str, ...], extra: tuple[str, ...] = ()) -> DataFrame:
+        facts = self.rows.select(*[c for c in self.rows.columns if c in needed])
         for name in dims:
             spec = DIMENSIONS[name]
             facts = lookup_key(facts, self.dimension(name), spec, self.dimension_rows(name), self.broadcast_rows)
@@ -165,24 +167,15 @@ class StarBuilder:
             "closed_key": date_key_or_missing(parse_day("closed_at")),
         })
         keys = [DIMENSIONS[n].key for n in dims]
-        return facts.select("src_order", *keys, "opened_key", "closed_key", *FACT_MEASURES, *extra)
-
-    @cached_property
-    def _fact(self) -> Numbered:
-        dims = tuple(DIMENSIONS)
-        for name in dims:
-            self.dimension(name)
-        return number_rows(self._fact_input(dims), "src_order", "complaint_id",
-                           then=lambda ranged: self._lookups(ranged, dims, extra=("_pos",)))
+        return facts.select("src_order", *keys, "opened_key", "closed_key", *FACT_MEASURES)
 
     @property
     def fact(self) -> DataFrame:
-        """The fact table: one row per silver row, numbered 1..N by src_order."""
-        return self._fact.frame.select(*FACT_COLUMNS)
+        """The fact table: one row per silver row, numbered 1..N by src_order.
 
-    @property
-    def fact_rows(self) -> int:
-        return self._fact.rows
+        Texts are replaced by keys before rows are moved for numbering.
+        """
+        return number_integers(self.fact_keys(), "src_order", "complaint_id", count_from=self.rows).select(*FACT_COLUMNS)
 
     def tables(self) -> dict[str, DataFrame]:
         out = {name: self.dimension(name) for name in DIMENSIONS}
@@ -193,8 +186,8 @@ class StarBuilder:
     def release(self) -> None:
         for numbered in self._numbered.values():
             numbered.release()
-        if "_fact" in self.__dict__:
-            self._fact.release()
+        if "_calendar" in self.__dict__:
+            self._calendar.release()
 
 
 def wide_table(fact: DataFrame, dims: dict[str, DataFrame], dim_rows: dict[str, int] | None = None,
@@ -208,8 +201,7 @@ def wide_table(fact: DataFrame, dims: dict[str, DataFrame], dim_rows: dict[str,
     dim_rows = dim_rows or {}
 
     def ship(name: str, df: DataFrame) -> DataFrame:
-        n = dim_rows.get(name)
-        return F.broadcast(df) if n is not None and n <= broadcast_rows else df
+        return F.broadcast(df) if small_enough(df, dim_rows.get(name), broadcast_rows) else df
 
     out = fact
     for name in ["dim_company", "dim_status", "dim_location", "dim_problem"]:

@@ -11,10 +11,14 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from querela.operators.numbering import number_integers
 from querela.operators.quality import require_clean, star_checks
+from querela.operators.versions import Versions, path_exists
 from querela.plans import marts as mart_plans
 from querela.plans.star import DIMENSIONS, STAR_TABLES, StarBuilder, wide_table
+from querela.schema import COMPLAINT_SCHEMA
 
 
 @dataclass
@@ -34,23 +38,29 @@ class PublishedStar:
         return reduce(DataFrame.unionByName, parts)
 
 
-def publish_star(spark: SparkSession, star: StarBuilder, target_dir: str, mode: str = "ignore") -> PublishedStar:
+def published_star(spark: SparkSession, target_dir: str) -> PublishedStar | None:
+    """The newest complete star under a folder."""
+    folder = Versions(spark, target_dir).newest()
+    return PublishedStar(spark, {name: f"{folder}/{name}" for name in STAR_TABLES}) if folder else None
+
+
+def publish_star(spark: SparkSession, star: StarBuilder, target_dir: str, replace: bool = False) -> PublishedStar:
     """Check the star, then write its six tables; nothing is written if a check fails.
 
-    ``mode='ignore'`` creates each table only if it is absent and leaves an
-    existing one untouched (a second load keeps the first load's tables);
-    ``mode='errorifexists'`` refuses to touch existing tables.  Existing data
-    is never deleted: a refresh publishes into a new folder.  Keys are only
-    consistent within one build, so the six tables belong together.
+    A complete star that is already there is kept, or with ``replace``
+    superseded by a new one.  Keys are only consistent within one build, so all
+    six tables are written to one folder, which counts once it is complete.
     """
-    if mode not in ("ignore", "errorifexists"):
-        raise ValueError("publish_star writes with mode 'ignore' or 'errorifexists'")
+    if not replace and (existing := published_star(spark, target_dir)):
+        return existing
     tables = star.tables()
     require_clean(star_checks(tables))
-    paths = {name: f"{target_dir.rstrip('/')}/{name}" for name in STAR_TABLES}
+    builds = Versions(spark, target_dir)
+    folder = builds.new_folder()
     for name in STAR_TABLES:
-        tables[name].write.mode(mode).parquet(paths[name])
-    return PublishedStar(spark, paths)
+        tables[name].write.parquet(f"{folder}/{name}")
+    builds.record(builds.next_number(), folder)
+    return published_star(spark, target_dir)
 
 
 def reset_namespace(spark: SparkSession, namespace: str) -> None:
@@ -63,12 +73,16 @@ def reset_namespace(spark: SparkSession, namespace: str) -> None:
 
 
 def register_tables(spark: SparkSession, namespace: str, paths: dict[str, str]) -> dict[str, str]:
-    """Expose Parquet folders as external catalog tables; returns qualified names."""
+    """Point external catalog tables at Parquet folders; returns qualified names.
+
+    A table that pointed elsewhere is replaced; external files stay.
+    """
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
     names = {}
     for name, path in paths.items():
         qualified = f"`{namespace}`.`{name}`"
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} USING parquet LOCATION '{path}'")
+        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
         names[name] = qualified
     return names
 
@@ -177,7 +191,7 @@ def append_new_deliveries(spark: SparkSession, offered: DataFrame, silver_path:
     import uuid
 
     load_id = uuid.uuid4().hex
-    log = spark.read.schema(LOAD_LOG_SCHEMA).parquet(log_path) if _exists(spark, log_path) else \
+    log = spark.read.schema(LOAD_LOG_SCHEMA).parquet(log_path) if path_exists(spark, log_path) else \
         spark.createDataFrame([], LOAD_LOG_SCHEMA)
     loaded = log.where(F.col("appended") > 0).select("source_file").distinct()
     per_file = (offered.groupBy("source_file").agg(F.count(F.lit(1)).alias("n"))
@@ -209,14 +223,10 @@ def read_appended_silver(spark: SparkSession, silver_path: str, log_path: str, c
     """Silver rows of committed (logged) loads only, in the given column order."""
     committed = (spark.read.schema(LOAD_LOG_SCHEMA).parquet(log_path).where(F.col("appended") > 0)
                  .select("source_file", "load_id"))
-    return spark.read.parquet(silver_path).join(committed, ["source_file", "load_id"], "left_semi").select(*columns)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+    schema = T.StructType([f if f.name != "source_file" else T.StructField("source_file", T.StringType())
+                           for f in COMPLAINT_SCHEMA if f.name in columns]).add("load_id", "string")
+    return (spark.read.schema(schema).parquet(silver_path)
+            .join(committed, ["source_file", "load_id"], "left_semi").select(*columns))
 
 
 # --------------------------------------------------------------------------- stable keys
@@ -228,11 +238,9 @@ def extend_dimension(spark: SparkSession, dim_path: str, batch_rows: DataFrame,
     Existing rows are never rewritten, so no key is ever renumbered.  New
     values are numbered by their first ``order_col`` within the batch.
     """
-    from querela.operators.numbering import number_rows
-
     firsts = batch_rows.groupBy(*natural_key).agg(F.min(order_col).alias("first_seen"))
     offset = 0
-    if _exists(spark, dim_path):
+    if path_exists(spark, dim_path):
         existing = spark.read.parquet(dim_path)
         cond = None
         for k in natural_key:
@@ -240,11 +248,9 @@ def extend_dimension(spark: SparkSession, dim_path: str, batch_rows: DataFrame,
             cond = c if cond is None else cond & c
         firsts = firsts.join(existing, cond, "left_anti")
         offset = existing.agg(F.max(key_col)).collect()[0][0] or 0
-    numbered = number_rows(firsts, "first_seen", key_col)
-    new_rows = numbered.frame.select((F.col(key_col) + F.lit(offset)).cast("long").alias(key_col), *natural_key,
+    new_rows = number_integers(firsts, "first_seen", key_col).select((F.col(key_col) + F.lit(offset)).cast("long").alias(key_col), *natural_key,
                                      F.lit(load_id).cast("long").alias("first_load"))
     new_rows.write.mode("append").parquet(dim_path)
-    numbered.release()
 
 
 # --------------------------------------------------------------------------- full refresh
@@ -254,19 +260,20 @@ def refresh_warehouse(spark: SparkSession, csv_paths: str | list[str], warehouse
     """Delivered CSV -> silver -> checked star -> wide table -> mart views.
 
     Each stage reads the previous stage's stored output, so a failure stops
-    the run before anything later is written.  Returns the row count of
+    the run before anything later is written.  A further refresh into the same
+    warehouse and namespace supersedes every object.  Returns the row count of
     every produced object.
     """
-    from querela.schema import COMPLAINT_SCHEMA
     from querela.sources.csv_intake import read_delivered_csv
 
     base = warehouse_dir.rstrip("/")
-    silver_path = f"{base}/silver/complaints"
-    write_silver(read_delivered_csv(spark, csv_paths, COMPLAINT_SCHEMA, sep=sep, encoding=encoding,
-                                         null_value=null_value), silver_path)
+    versions = Versions(spark, f"{base}/silver/complaints")
+    versions.write(read_delivered_csv(spark, csv_paths, COMPLAINT_SCHEMA, sep=sep, encoding=encoding,
+                                      null_value=null_value), versions.next_number())
+    silver_path = versions.newest()
     silver = spark.read.parquet(silver_path)
     star = StarBuilder(silver)
-    published = publish_star(spark, star, f"{base}/gold", mode="errorifexists")
+    published = publish_star(spark, star, f"{base}/gold", replace=True)
     star.release()
     reset_namespace(spark, mart_namespace)
     wide_name = replace_wide_table(spark, wide_from_published(published), mart_namespace, f"{base}/mart/wide_table")

@@ -7,10 +7,14 @@ guessing: leading zeros and date text stay text).
 
 from __future__ import annotations
 
+import csv
 import re
 import unicodedata
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TIMESTAMP_NTZ_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
@@ -52,40 +56,54 @@ def normalize_headers(raw: list[str | None], reserved: frozenset[str] = frozense
     return out
 
 
+def file_headers(spark: SparkSession, paths: str | list[str], sep: str, encoding: str) -> dict[tuple[str, ...], list[str]]:
+    """The header rows of all delivered files, each with the files that have it.
+
+    Spark finds every file's first line; the driver receives one line per file.
+    """
+    lines = (spark.read.option("recursiveFileLookup", "true").option("encoding", encoding).text(paths)
+             .select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("at"),
+                     F.monotonically_increasing_id().alias("line")))
+    first = lines.where("at = 0").groupBy("file").agg(F.min_by("value", "line").alias("header"))
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    for row in first.orderBy("file").collect():
+        layouts.setdefault(tuple(next(csv.reader([row.header.lstrip("\ufeff")], delimiter=sep))), []).append(unquote(row.file))
+    return layouts
+
+
 def read_delivered_csv(spark: SparkSession, paths: str | list[str], schema: T.StructType, sep: str = ";",
-                       encoding: str = "UTF-8", multi_line: bool = False,
-                       reserved: frozenset[str] = frozenset(), null_value: str | None = None) -> DataFrame:
-    """Read delivered CSV files with a header row against a declared schema.
-
-    The header row (one row, read through Spark) is normalized and each
-    column takes its declared type by name; values are read as delivered
-    (no trimming, no case folding).  The result has the schema's column
-    order.  Unknown or missing columns are an error.  ``null_value`` is the
-    dialect's marker for NULL, which keeps NULL apart from empty text.
+                       encoding: str = "UTF-8", multi_line: bool = False, reserved: frozenset[str] = frozenset(),
+                       null_value: str | None = None, same_columns: bool = True) -> DataFrame:
+    """Read all delivered files, whatever their names, against a declared schema.
+
+    Every file has a header row; files are read by layout, and each value lands
+    in the column that its own header names.  Values are read as delivered (no
+    trimming, no case folding).  Unknown or missing columns are an error;
+    without ``same_columns`` unknown ones are left out and missing ones NULL.
+    ``null_value`` is the dialect's marker for NULL, which keeps NULL apart from
+    empty text.  Compressed files (by ending, as ``.gz``) are read too.
     """
-    options = {"sep": sep, "encoding": encoding, "multiLine": str(multi_line).lower(), "quote": '"',
-               "escape": '"', "timestampNTZFormat": TIMESTAMP_NTZ_FORMAT, "recursiveFileLookup": "true",
-               "pathGlobFilter": "*.csv"}
-    if null_value is not None:
-        options["nullValue"] = null_value
-    header_row = spark.read.options(**options).option("header", "false").csv(paths).limit(1).collect()
-    if not header_row:
-        return spark.createDataFrame([], schema)
-    names = normalize_headers(list(header_row[0]), reserved)
     declared = {f.name: f for f in schema.fields}
-    unknown = [n for n in names if n not in declared]
-    missing = [n for n in declared if n not in names]
-    if unknown or missing:
-        raise ValueError(f"header does not match the declared schema: unknown={unknown} missing={missing}")
-    file_schema = T.StructType([T.StructField(n, declared[n].dataType, True) for n in names])
-    df = (spark.read.options(**options).option("header", "true").option("enforceSchema", "true")
-          .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-          .option("mode", "FAILFAST").schema(file_schema).csv(paths))
-    return df.select(*[f.name for f in schema.fields])
+    reader = {"sep": sep, "encoding": encoding, "multiLine": str(multi_line).lower(), "quote": '"', "escape": '"',
+              "timestampNTZFormat": TIMESTAMP_NTZ_FORMAT, "header": "true", "enforceSchema": "true", "mode": "FAILFAST",
+              "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    if null_value is not None:
+        reader["nullValue"] = null_value
+    parts = [spark.createDataFrame([], schema)]
+    for header, files in file_headers(spark, paths, sep, encoding).items():
+        names = normalize_headers(list(header), reserved)
+        unknown, missing = [n for n in names if n not in declared], [n for n in declared if n not in names]
+        if same_columns and (unknown or missing):
+            raise ValueError(f"header of {files[0]} does not match the declared schema: unknown={unknown} missing={missing}")
+        layout = T.StructType([T.StructField(n, declared[n].dataType if n in declared else T.StringType()) for n in names])
+        rows = spark.read.options(**reader).schema(layout).csv(files)
+        parts.append(rows.select(*[F.col(n) if n in names else F.lit(None).cast(f.dataType).alias(n) for n, f in declared.items()]))
+    return reduce(DataFrame.union, parts[1:] or parts)
 
 
 def write_delivered_csv(df: DataFrame, path: str, headers: list[str], file_column: str = "source_file",
-                        sep: str = ";", null_value: str | None = None) -> None:
+                        sep: str = ";", null_value: str | None = None, extension: str = "csv",
+                        compression: str | None = None) -> None:
     """Write one CSV file per value of ``file_column`` with the given header texts.
 
     Values are written exactly (no trimming); used to produce deliveries in
@@ -98,4 +116,5 @@ def write_delivered_csv(df: DataFrame, path: str, headers: list[str], file_colum
     (writer.mode("errorifexists").partitionBy("_delivery")
      .option("header", "true").option("sep", sep).option("encoding", "UTF-8").option("quote", '"')
      .option("escape", '"').option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-     .option("timestampNTZFormat", TIMESTAMP_NTZ_FORMAT).csv(path))
+     .option("timestampNTZFormat", TIMESTAMP_NTZ_FORMAT).option("extension", extension)
+     .option("compression", compression or "none").csv(path))

@@ -22,6 +22,10 @@ def complaint_updates(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "complaint_updates")
 
 
+def update_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_table(spark, source_dir, "update_deliveries")
+
+
 def company_registry(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "company_registry")
 

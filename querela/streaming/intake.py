@@ -8,9 +8,9 @@ how a scheduled incremental job runs; the same code runs continuously with a
 processing-time trigger.
 
 Sinks are exactly-once and never delete: the Parquet file sink records
-committed files in its own log, and ``foreachBatch`` sinks write each
-micro-batch to a new folder named by its batch id (a retried batch whose
-folder was already committed leaves it as it is).
+committed files in its own log, and ``foreachBatch`` sinks always process the
+whole batch (only then does Spark keep its state) into a new folder and log
+it last; of a retried batch only the last logged folder is read.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from querela.functions import parse_day
 from querela.operators.cleaning import keep_first_per_content
 from querela.plans.reports import scorecard_measures, with_opening
+from querela.operators.versions import Versions
 from querela.schema import COMPLAINT_COLUMNS, COMPLAINT_SCHEMA, CONTENT_COLUMNS
 
 
@@ -63,19 +64,24 @@ def dedup_to_silver(spark: SparkSession, source_dir: str, silver_path: str, seen
 
     Within a micro-batch the earliest ``src_order`` per content is kept (an
     aggregation, so copies collapse map-side); against earlier batches a
-    store of content fingerprints decides.  Both outputs of batch ``b`` go to
-    folders ``batch=b``; a retried batch keeps a folder that was already
-    committed and only writes what is missing.
+    store of content fingerprints decides.  It is sorted by the
+    fingerprints' first digits, so a small batch skips most of it.
     """
+    silver, seen = Versions(spark, silver_path), Versions(spark, seen_path)
+
     def process(batch: DataFrame, batch_id: int) -> None:
         firsts = keep_first_per_content(batch, CONTENT_COLUMNS).withColumn("fp", content_fingerprint())
-        seen_before = _earlier_batches(spark, seen_path, batch_id)
-        if seen_before is not None:
-            firsts = firsts.join(seen_before.select("fp"), "fp", "left_anti")
-        out = f"{silver_path}/batch={batch_id}"
-        firsts.select(*COMPLAINT_COLUMNS).write.mode("ignore").parquet(out)
-        stored = spark.read.parquet(out)
-        stored.select(content_fingerprint().alias("fp")).write.mode("ignore").parquet(f"{seen_path}/batch={batch_id}")
+        firsts = firsts.withColumn("prefix", F.substring("fp", 1, PREFIX_DIGITS))
+        prefixes = [r.prefix for r in firsts.select("prefix").distinct().collect()]
+        earlier = seen.read(SEEN_SCHEMA, before=batch_id).where(F.col("prefix").isin(prefixes))
+        folder = silver.new_folder()
+        firsts.join(earlier, ["prefix", "fp"], "left_anti").select(*COMPLAINT_COLUMNS).write.parquet(folder)
+        fp = spark.read.schema(COMPLAINT_SCHEMA).parquet(folder).select(content_fingerprint().alias("fp"))
+        marks = seen.new_folder()
+        (fp.withColumn("prefix", F.substring("fp", 1, PREFIX_DIGITS)).hint("rebalance", "prefix")
+           .sortWithinPartitions("prefix").write.parquet(marks))
+        seen.record(batch_id, marks)
+        silver.record(batch_id, folder)
 
     stream = complaint_stream(spark, source_dir, max_files_per_trigger)
     query = (stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
@@ -83,16 +89,12 @@ def dedup_to_silver(spark: SparkSession, source_dir: str, silver_path: str, seen
     return _run(query)
 
 
-def _earlier_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    from querela.plans.warehouse import _exists
-
-    if not _exists(spark, path):
-        return None
-    return spark.read.option("basePath", path).parquet(path).where(F.col("batch") < batch_id)
+PREFIX_DIGITS = 2  # 256 prefixes at most
+SEEN_SCHEMA = "fp string, prefix string"
 
 
 def read_batched(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.option("basePath", path).parquet(path).select(*columns)
+    return Versions(spark, path).read(COMPLAINT_SCHEMA).select(*columns)
 
 
 # --------------------------------------------------------------------------- live scorecard
@@ -104,14 +106,15 @@ def scorecard_to_table(spark: SparkSession, source_dir: str, result_path: str, c
     No watermark: a record opened long ago still updates its month.  The
     state holds one entry per (company, month), which is bounded by the
     number of companies and months, not by the number of records.  Each
-    micro-batch writes the full (small) result as a new ``batch=b`` version;
+    micro-batch writes the full (small) result as a new version;
     :func:`latest_scorecard` reads the newest.
     """
     stream = with_opening(complaint_stream(spark, source_dir, max_files_per_trigger))
+    results = Versions(spark, result_path)
     agg = stream.groupBy("company", "opened_year", "opened_month").agg(*scorecard_measures())
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("ignore").parquet(f"{result_path}/batch={batch_id}")
+        results.write(batch, batch_id)
 
     query = (agg.writeStream.outputMode("complete").foreachBatch(publish)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -120,9 +123,7 @@ def scorecard_to_table(spark: SparkSession, source_dir: str, result_path: str, c
 
 def latest_scorecard(spark: SparkSession, result_path: str) -> DataFrame:
     """The scorecard as of the newest completed micro-batch."""
-    versions = spark.read.option("basePath", result_path).parquet(result_path)
-    newest = versions.agg(F.max("batch")).scalar()
-    return versions.where(F.col("batch") == newest).drop("batch")
+    return spark.read.parquet(Versions(spark, result_path).newest())
 
 
 # --------------------------------------------------------------------------- daily intake
@@ -134,7 +135,7 @@ def daily_intake_to_table(spark: SparkSession, source_dir: str, updates_path: st
 
     The stream aggregates per (one-day window on ``loaded_at``, case) in the
     state store, so distinct cases per day stay exact.  In update mode each
-    micro-batch writes the changed (window, case) totals to ``batch=b``;
+    micro-batch writes the changed (window, case) totals;
     :func:`daily_intake` keeps the newest total of each key.  Without a
     watermark no record is ever dropped for arriving late; when arrivals are
     known to be ordered, a ``watermark`` such as ``"2 days"`` lets Spark drop
@@ -147,9 +148,12 @@ def daily_intake_to_table(spark: SparkSession, source_dir: str, updates_path: st
     per_case = stream.groupBy(F.window("loaded_at", "1 day").alias("w"), "protocol").agg(
         F.count(F.lit(1)).alias("records"), F.count_if(lag > late_after_days).alias("late"))
 
+    updates = Versions(spark, updates_path)
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        (batch.select(F.col("w.start").alias("window_start"), "protocol", "records", "late")
-              .write.mode("ignore").parquet(f"{updates_path}/batch={batch_id}"))
+        totals = batch.select(F.lit(batch_id).cast("long").alias("batch"), F.col("w.start").alias("window_start"),
+                              "protocol", "records", "late")
+        updates.write(totals, batch_id)
 
     query = (per_case.writeStream.outputMode("update").foreachBatch(publish)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -158,7 +162,8 @@ def daily_intake_to_table(spark: SparkSession, source_dir: str, updates_path: st
 
 def daily_intake(spark: SparkSession, updates_path: str) -> DataFrame:
     """Records, distinct cases and late records per intake day, from the newest totals."""
-    updates = spark.read.option("basePath", updates_path).parquet(updates_path)
+    updates = Versions(spark, updates_path).read(
+        "batch long, window_start timestamp, protocol string, records long, late long")
     latest = updates.groupBy("window_start", "protocol").agg(
         F.max(F.struct("batch", "records", "late")).alias("v"))
     return latest.groupBy("window_start").agg(

@@ -12,7 +12,7 @@ from querela.operators.quality import CheckFailed
 from querela.plans import warehouse
 from querela.plans.star import StarBuilder
 from querela.schema import COMPLAINT_COLUMNS, COMPLAINT_SCHEMA
-from querela.sources.csv_intake import read_delivered_csv
+from querela.sources.csv_intake import read_delivered_csv, write_delivered_csv
 from querela.streaming import intake
 from tests.helpers import complaints
 
@@ -37,22 +37,56 @@ def test_failed_check_publishes_nothing(spark, workdir):
     builder.release()
 
 
-def test_second_load_keeps_existing_tables(spark, workdir):
+def test_second_load_keeps_existing_star_unless_it_replaces(spark, workdir):
     first, second = StarBuilder(_rows(spark, 3)), StarBuilder(_rows(spark, 8, company="Beta"))
-    warehouse.publish_star(spark, first, f"{workdir}/gold", mode="ignore")
-    published = warehouse.publish_star(spark, second, f"{workdir}/gold", mode="ignore")
-    counts = {r["table_name"]: r["row_count"] for r in published.row_counts().collect()}
-    assert counts["fact_complaints"] == 3 and counts["dim_company"] == 2
-    with pytest.raises(Exception):
-        warehouse.publish_star(spark, second, f"{workdir}/gold", mode="errorifexists")
-    with pytest.raises(ValueError):
-        warehouse.publish_star(spark, second, f"{workdir}/gold", mode="overwrite")
-    fresh = warehouse.publish_star(spark, second, f"{workdir}/gold2", mode="errorifexists")
-    assert {r["table_name"]: r["row_count"] for r in fresh.row_counts().collect()}["fact_complaints"] == 8
+    facts = lambda published: published.table("fact_complaints").count()
+    assert facts(warehouse.publish_star(spark, first, f"{workdir}/gold")) == 3
+    assert facts(warehouse.publish_star(spark, second, f"{workdir}/gold")) == 3
+    assert facts(warehouse.publish_star(spark, second, f"{workdir}/gold", replace=True)) == 8
     first.release()
     second.release()
 
 
+def test_interrupted_load_leaves_no_mixed_star(spark, workdir):
+    class Stops:
+        def tables(self):
+            tables = StarBuilder(_rows(spark, 5, company="Beta")).tables()
+            failing = tables["dim_status"].withColumn("status", F.raise_error(F.lit("stopped")).cast("string"))
+            return {**tables, "dim_status": failing}
+
+    with pytest.raises(Exception, match="stopped"):
+        warehouse.publish_star(spark, Stops(), f"{workdir}/gold")
+    assert warehouse.published_star(spark, f"{workdir}/gold") is None
+    published = warehouse.publish_star(spark, StarBuilder(_rows(spark, 8)), f"{workdir}/gold")
+    wide = warehouse.wide_from_published(published)
+    assert {r.company for r in wide.select("company").collect()} == {"Alfa", "Zeta"} and wide.count() == 8
+
+
+def test_second_refresh_replaces_everything(spark, workdir):
+    for run, n in enumerate((3, 9)):
+        write_delivered_csv(_rows(spark, n), f"{workdir}/in{run}", COMPLAINT_COLUMNS)
+        made = warehouse.refresh_warehouse(spark, f"{workdir}/in{run}", f"{workdir}/warehouse", "mart_refreshed")
+        counts = {r.object_name: r.row_count for r in made.collect()}
+        assert counts["silver"] == counts["fact_complaints"] == counts["wide_table"] == n
+        marts = spark.table("mart_refreshed.company_scorecard").agg(F.sum("complaints")).first()[0]
+        assert marts == n
+    spark.sql("CREATE VIEW mart_refreshed.stale AS SELECT 1 AS x")
+    warehouse.reset_namespace(spark, "mart_refreshed")
+    assert not spark.catalog.tableExists("mart_refreshed.stale")
+
+
+def test_files_are_read_by_their_own_header(spark, workdir):
+    rows = complaints(spark, [{"company": "A", "manager": "M", "source_file": f"f{k}", "city": 'x;"y"'} for k in range(3)])
+    layouts = [(COMPLAINT_COLUMNS, "csv", None), (COMPLAINT_COLUMNS[::-1], "TXT", None), (COMPLAINT_COLUMNS[:20], "csv", "gzip")]
+    for k, (columns, extension, codec) in enumerate(layouts):
+        part = rows.where(f"source_file = 'f{k}'").select(*columns)
+        write_delivered_csv(part, f"{workdir}/in/{k}", columns, extension=extension, compression=codec)
+    found = read_delivered_csv(spark, f"{workdir}/in", COMPLAINT_SCHEMA, same_columns=False)
+    assert sorted(found.collect()) == sorted(rows.collect())
+    with pytest.raises(ValueError, match="missing"):
+        read_delivered_csv(spark, f"{workdir}/in", COMPLAINT_SCHEMA)
+
+
 def test_csv_dialect_and_declared_types(spark, workdir):
     header = ";".join(" " + c.replace("_", " ").title() + " " for c in COMPLAINT_COLUMNS)
     values = {c: "" for c in COMPLAINT_COLUMNS}
@@ -117,25 +151,27 @@ def test_stream_restart_loses_and_duplicates_nothing(spark, workdir):
     assert stored.agg(F.count_distinct("src_order")).collect()[0][0] == 10
 
 
-def test_stored_state_merge_adds_versions_only_for_touched_buckets(spark, workdir):
-    import glob
+MESSAGES = "update_id long, protocol string, changed_at timestamp_ntz, status string, evaluation string, " \
+           "answered string, closed_at string, rating long, response_days string, note string"
 
+
+def test_stored_state_merges_once_even_if_a_run_stops(spark, workdir, monkeypatch):
     rows = complaints(spark, [{"protocol": f"P{i}", "company": "A", "status": "Open"} for i in range(40)])
-    schema = "update_id long, protocol string, changed_at timestamp_ntz, status string, evaluation string, " \
-             "answered string, closed_at string, rating long, response_days string, note string"
-    msgs = spark.createDataFrame([(1, "P1", dt.datetime(2024, 1, 2), "Closed", None, None, None, None, None, None),
-                                  (2, "NOPE", dt.datetime(2024, 1, 2), "Closed", None, None, None, None, None, None)],
-                                 schema)
-    state, applied, orphans = f"{workdir}/state", f"{workdir}/applied", f"{workdir}/orphans"
-    changes.create_state_table(spark, rows, state)
-    base_files = sorted(glob.glob(f"{state}/version=0/bucket=*/*.parquet"))
-    assert changes.merge_into_state_table(spark, msgs, state, applied, orphans) == 1
-    assert changes.merge_into_state_table(spark, msgs, state, applied, orphans) == 0
-    assert sorted(glob.glob(f"{state}/version=0/bucket=*/*.parquet")) == base_files
-    assert len(glob.glob(f"{state}/version=1/bucket=*")) == 1 and not glob.glob(f"{state}/version=2")
-    final = {r["protocol"]: r for r in changes.public_state(changes.read_state(spark, state)).collect()}
+    message = lambda k, case: (k, case, dt.datetime(2024, 1, 2), "Closed", None, None, None, None, None, None)
+    updates = spark.createDataFrame([message(1, "P1"), message(2, "NOPE")], MESSAGES)
+    table = changes.CaseStateTable(spark, f"{workdir}/state")
+    table.create(rows, cases_per_bucket=10)
+    before = table._buckets()
+    with monkeypatch.context() as patch:  # the run stops after writing, before its work counts
+        patch.setattr(table.versions, "record", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError):
+            table.merge(updates)
+    assert changes.public_state(table.read()).agg(F.sum("updates_applied")).first()[0] == 0
+    assert [table.merge(updates) for _ in range(2)] == [1, 0]
+    final = {r["protocol"]: r for r in changes.public_state(table.read()).collect()}
     assert len(final) == 40 and final["P1"]["status"] == "Closed" and final["P1"]["updates_applied"] == 1
-    assert [r["protocol"] for r in spark.read.parquet(orphans).collect()] == ["NOPE"]
+    assert [r["protocol"] for r in table.orphans().collect()] == ["NOPE"]
+    assert len(before) == 5 and len(set(table._buckets().values()) - set(before.values())) == 1
 
 
 def test_interrupted_delivery_is_not_read_and_loads_again(spark, workdir):

@@ -2,10 +2,11 @@
 
 from pyspark.sql import functions as F
 
-from querela.operators.numbering import number_rows
+from querela.operators import changes
+from querela.operators.numbering import number_integers, number_rows
 from querela.plans import reports
 from querela.plans.star import DIMENSIONS, StarBuilder
-from querela.sources.tables import complaint_rows
+from querela.sources.tables import complaint_rows, complaint_updates
 
 
 def test_fact_has_one_row_per_record_and_dense_ids(spark, small_source):
@@ -43,12 +44,26 @@ def test_monthly_counts_add_up_to_dated_rows(spark, small_source):
 
 def test_number_rows_with_more_ranges_than_rows_and_empty_input(spark):
     df = spark.createDataFrame([(x,) for x in (50, 10, 40, 20, 30)], "v long")
-    numbered = number_rows(df, "v", "id", ranges=16)
-    assert sorted((r["v"], r["id"]) for r in numbered.frame.collect()) == [(10, 1), (20, 2), (30, 3), (40, 4), (50, 5)]
-    numbered.release()
-    empty = number_rows(df.where("v < 0"), "v", "id")
-    assert empty.rows == 0 and empty.frame.count() == 0
-    empty.release()
+    for numbered in (number_rows(df, "v", "id", ranges=16), number_integers(df, "v", "id", range_bits=4)):
+        assert sorted((r["v"], r["id"]) for r in numbered.collect()) == [(10, 1), (20, 2), (30, 3), (40, 4), (50, 5)]
+    assert number_rows(df.where("v < 0"), "v", "id").count() == number_integers(df.where("v < 0"), "v", "id").count() == 0
+
+
+def test_numbers_are_the_same_without_caches(spark, small_source, monkeypatch):
+    monkeypatch.setattr(number_integers, "__defaults__", (None, 7))  # so that there are several ranges
+    rows, updates = complaint_rows(spark, small_source), complaint_updates(spark, small_source)
+    star = StarBuilder(rows)
+    frames = [star.fact, star.dimension("dim_problem"), changes.status_history(rows, updates), changes.reopened_cases(rows, updates)]
+    before = [sorted(map(str, df.collect())) for df in frames]
+    spark.catalog.clearCache()
+    assert [sorted(map(str, df.collect())) for df in frames] == before
+    assert [r[0] for r in frames[0].select("complaint_id").orderBy("complaint_id").collect()] == list(range(1, rows.count() + 1))
+
+
+def test_lookup_without_broadcast_gives_the_same_keys(spark, small_source):
+    rows = complaint_rows(spark, small_source)
+    shipped, shuffled = StarBuilder(rows), StarBuilder(rows, broadcast_rows=0)
+    assert sorted(map(str, shipped.fact_keys().collect())) == sorted(map(str, shuffled.fact_keys().collect()))
 
 
 def test_approximate_distinct_and_quantiles_are_close(spark, small_source):

@@ -2,6 +2,9 @@
 
 import datetime as dt
 
+import pytest
+
+from querela.operators.versions import Versions
 from querela.plans import reports
 from querela.schema import COMPLAINT_COLUMNS
 from querela.streaming import intake
@@ -61,3 +64,35 @@ def test_streams_match_batch_results_across_a_restart(spark, workdir):
         rec[2] += int(late)
     expected_daily = [(d, n, len(p), late) for d, (n, p, late) in per_day.items()]
     assert bag(intake.daily_intake(spark, daily).collect()) == bag(expected_daily)
+
+
+@pytest.mark.parametrize("stop", ["while writing", "before Spark's commit"])
+@pytest.mark.parametrize("job", ["dedup", "scorecard", "daily"])
+def test_stopped_batches_are_made_up_for(spark, workdir, monkeypatch, job, stop):
+    rows = _records(spark)
+    source, out, checkpoint = f"{workdir}/in", f"{workdir}/out", f"{workdir}/checkpoint"
+    run = {"dedup": lambda: intake.dedup_to_silver(spark, source + "/*", out, f"{checkpoint}-seen", checkpoint),
+           "scorecard": lambda: intake.scorecard_to_table(spark, source + "/*", out, checkpoint),
+           "daily": lambda: intake.daily_intake_to_table(spark, source + "/*", out, checkpoint)}[job]
+    read = {"dedup": lambda: intake.read_batched(spark, out, COMPLAINT_COLUMNS),
+            "scorecard": lambda: intake.latest_scorecard(spark, out), "daily": lambda: intake.daily_intake(spark, out)}[job]
+    record = Versions.record
+
+    def stopping(self, number, folder):
+        if stop != "while writing":
+            record(self, number, folder)
+        if self.root == out:
+            raise RuntimeError("stopped")
+
+    for part, where in enumerate(("src_order <= 8", "src_order > 8")):
+        rows.where(where).write.parquet(f"{source}/p{part}")
+        with monkeypatch.context() as patch:
+            patch.setattr(Versions, "record", stopping)
+            with pytest.raises(Exception, match="stopped"):
+                run()
+        run()
+    got = bag(read().collect())
+    source, out, checkpoint = f"{workdir}/whole/in", f"{workdir}/whole/out", f"{workdir}/whole/checkpoint"
+    rows.write.parquet(f"{source}/p")
+    run()
+    assert got == bag(read().collect())

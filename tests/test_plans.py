@@ -1,6 +1,8 @@
 """Physical plans: pruned scans, broadcast lookups, no Python in hot paths,
 no single-task ordering of fact-sized data."""
 
+import re
+
 from querela.plans import reports
 from querela.plans.star import StarBuilder
 from querela.sources.tables import complaint_rows
@@ -21,16 +23,11 @@ def test_reports_read_only_needed_columns_and_stay_in_jvm(spark, small_source):
 
 def test_fact_lookups_broadcast_and_numbering_is_distributed(spark, small_source):
     builder = StarBuilder(complaint_rows(spark, small_source))
-    plan = builder.fact_keys()._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("BroadcastHashJoin") == 4
-    builder.fact.count()
-    ranged = builder._fact.cached._jdf.queryExecution().executedPlan().toString()
-    # The fact is ordered by range partitions on src_order, never in one task
-    # (only counted, small dimensions are numbered in a single range).
-    import re
-
-    ranges = [int(n) for n in re.findall(r"rangepartitioning\(src_order#\d+L ASC NULLS FIRST, (\d+)\)", ranged)]
-    assert ranges and min(ranges) > 1
+    lookups = re.findall(r"BroadcastHashJoin .*LeftOuter, BuildRight", _plan(builder.fact_keys()))
+    assert len(lookups) == 4
+    # Fact rows are ordered inside ranges of src_order; only the small table of range sizes is ordered as a whole.
+    rows = [line for line in _plan(builder.fact).splitlines() if "Window [row_number()" in line]
+    assert rows and all(re.search(r"\], \[_range#\d+L?\], \[", line) for line in rows)
     builder.release()
 
 

@@ -56,7 +56,7 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, exp
 
     Each document appears a Poisson number of times whose mean is its source's repetition rate, found by
     inverting the distribution at a hash of ``doc_id`` and ``seed``; so a run can be repeated exactly, and
-    rows that share an id appear equally often.  Returns the columns of ``docs``.  ``weights`` maps
+    rows that share an id appear equally often.  Rows without an id are told apart by their text.  Returns the columns of ``docs``.  ``weights`` maps
     sources to weights (others get none); without it a source weighs its size to the power of ``exponent``.
     Null is a source of its own, which only gets a weight from ``exponent``.
     """
@@ -66,13 +66,15 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, exp
     rates = F.broadcast(rates) if rates.count() <= SMALL_TABLE_ROWS else rates
     rows = docs.select(F.struct("*").alias("doc")).join(rates, F.col(f"doc.{source}").eqNullSafe(F.col("of")))
 
+    text_if_no_id = F.when(F.col("doc.doc_id").isNull(), F.col("doc.text"))  # hashes skip nulls
+
     def one_draw(total: Column, k: Column) -> Column:
-        at = uniform(seed, F.col("doc.doc_id"), k)
+        at = uniform(seed, F.col("doc.doc_id"), text_if_no_id, k)
         return total + F.size(F.filter("table", lambda up_to: up_to <= at))
 
     copies = F.aggregate(F.sequence(F.lit(1), "draws"), F.lit(0), one_draw)
     rows = rows.select("doc", copies.alias("copies")).where("copies > 0")
     rows = rows.select("doc", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
-    rows = rows.select("doc", F.xxhash64(F.lit(seed), F.lit("order"), "doc.doc_id", "copy").alias("place"))
+    rows = rows.select("doc", F.xxhash64(F.lit(seed), F.lit("order"), "doc.doc_id", text_if_no_id, "copy").alias("place"))
     partitions = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), int(size / BYTES_PER_PARTITION) + 1)
     return rows.repartition(partitions, "place").sortWithinPartitions("place").select("doc.*")

@@ -127,6 +127,11 @@ def test_mixing_reaches_target_shares_and_repeats_exactly(spark):
     assert by_size.count("hot") / by_size.count("mid") == pytest.approx((2000 / 600) ** 0.5, rel=0.15)
 
 
+def test_rows_without_an_id_are_drawn_apart(spark):
+    docs = table(spark, [f"text {k:04}" for k in range(400)], sources=["a"] * 400).withColumn("doc_id", F.lit(None).cast("long"))
+    assert 200 < mixing.mix_sources(docs).distinct().count() < 300  # a share of 1 - 1/e, not all or none
+
+
 @pytest.mark.parametrize("mean", [0.0, 0.3, 4.0, 16.0])
 def test_poisson_table(spark, mean):
     table_ = spark.range(1).select(mixing.poisson_table(F.lit(mean)).alias("t")).first().t

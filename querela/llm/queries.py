@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from querela.llm import language, mixing, near_vectors, packing, passages, repeats, scoring, secrets, simhash, top_k
+from querela.llm import language, mixing, near_vectors, packing, passages, repeats, scoring, secrets, simhash, top_k, toxicity
 from querela.llm.vectors import all_finite
 
 
@@ -74,3 +74,14 @@ def document_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Passages of 50 words or more that nearly come again elsewhere, with the place they are linked to."""
     return passages.near_duplicate_passages(documents(spark, source_dir))
+
+
+TOXIC_FROM = 0.3  # texts that score less are let through
+
+
+def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely every document is toxic; a quarter of the documents is never learned from."""
+    docs, apart = documents(spark, source_dir), language.held_out(4, 2)
+    labels = spark.read.parquet(f"{source_dir}/labels.parquet").select("doc_id", "toxic")
+    scores = toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs.where(~apart), labels))
+    return scores.select("doc_id", apart.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"))

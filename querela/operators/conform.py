@@ -99,3 +99,44 @@ def complaints_per_capita(rows: DataFrame, municipalities: DataFrame) -> DataFra
     return per_city.join(ref, "municipality_id").select(
         "municipality_id", "state", "city", "population", "complaints",
         F.round(F.lit(100_000.0) * F.col("complaints") / F.col("population"), 2).alias("per_100k"))
+
+
+# --------------------------------------------------------------------------- misspelled names
+
+MAX_EDITS = 2
+
+
+def _segments(length: Column) -> list[tuple[Column, Column]]:
+    """Start (from 1) and length of the segments of a name with so many letters, one more than edits allowed."""
+    n = MAX_EDITS + 1
+    cuts = [F.floor(length * k / n).cast("int") for k in range(n + 1)]
+    return [(a + 1, b - a) for a, b in zip(cuts, cuts[1:])]
+
+
+def misspelled_names(names: DataFrame, registry: DataFrame) -> DataFrame:
+    """Registry matches within two edits for each ``typed_name`` (already normalized, with its ``complaints``).
+
+    Adds ``candidates``, the number of registry rows that near, and the nearest one's ``registry_id`` and ``distance``
+    (ties: smallest id).  Two edits leave one of a name's three segments whole, at most two letters from its
+    place; names meet through these segments, and only those that share one are compared.
+    """
+    reference = registry.select("registry_id", normalize_name(F.col("trade_name")).alias("name")).where("name is not null")
+    size = F.length("name")
+    segments = [F.struct(F.lit(k).alias("part"), size.alias("length"), F.substr("name", start, length).alias("text"))
+                for k, (start, length) in enumerate(_segments(size))]
+    index = reference.select("registry_id", "name", F.explode(F.array(*segments)).alias("key"))
+
+    keys = []
+    for more in range(-MAX_EDITS, MAX_EDITS + 1):
+        length = F.length("typed_name") + more
+        for k, (start, size) in enumerate(_segments(length)):
+            for shift in range(-MAX_EDITS, MAX_EDITS + 1):
+                text = F.substr("typed_name", F.greatest(start + shift, F.lit(1)), size)
+                keys.append(F.when((length > 0) & ((start + shift > 0) | (size == 0)), F.struct(F.lit(k).alias("part"), length.alias("length"), text.alias("text"))))
+    typed = names.select("typed_name", F.explode(F.array_distinct(F.array_compact(F.array(*keys)))).alias("key"))
+    distance = F.levenshtein("typed_name", "name")
+    near = typed.join(index, "key").select("typed_name", "registry_id", distance.alias("distance")).where(F.col("distance") <= MAX_EDITS).distinct()
+    best = near.groupBy("typed_name").agg(F.count("*").alias("candidates"), F.min(F.struct("distance", "registry_id")).alias("best"))
+    return names.join(best, "typed_name", "left").select(
+        "typed_name", "complaints", F.coalesce("candidates", F.lit(0).cast("long")).alias("candidates"),
+        F.col("best.registry_id").alias("registry_id"), F.col("best.distance").cast("long").alias("distance"))

@@ -11,7 +11,7 @@ import duckdb
 
 from querela.schema import COMPLAINT_COLUMNS, COMPLAINT_SCHEMA
 
-TABLES = ["complaint_rows", "complaint_updates", "company_registry", "municipalities"]
+TABLES = ["complaint_rows", "complaint_updates", "company_registry", "municipalities", "update_deliveries"]
 
 
 def complaints(spark, records: list[dict]):

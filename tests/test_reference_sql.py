@@ -2,7 +2,7 @@
 
 import pytest
 
-from querela.jobs import quality, reports, silver, star, steps
+from querela.jobs import cases, quality, reports, silver, star, steps
 from querela.reference_sql import all_reference_sql
 from tests.helpers import bag, duck
 
@@ -12,7 +12,7 @@ SQL = all_reference_sql()
 
 def _job(name):
     target = ALIASES.get(name, name)
-    for module in (star, reports, quality, silver, steps):
+    for module in (star, reports, quality, cases, silver, steps):
         if hasattr(module, target):
             return getattr(module, target)
     raise KeyError(name)

@@ -11,12 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from querela.llm import language, mixing, packing, secrets, simhash
 from querela.session import stored
 
-MIN_LANGUAGE_SCORE = 0.3  # below it no learned language fits a text
-
 
 def identify_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep documents written in a language that the labelled ones teach."""
-    return language.drop_unidentified(docs, language.learn_languages(docs), MIN_LANGUAGE_SCORE)
+    return language.drop_unidentified(docs, language.learn_languages(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

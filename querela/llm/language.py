@@ -19,9 +19,11 @@ from querela.llm.texts import for_each_text
 GRAM_BITS = 16  # n-grams are hashed to so many bits
 UNKNOWN = "und"
 TEXTS_PER_LANGUAGE = 2000  # most texts per language that a model learns from
-MAX_LANGUAGES = 1000
+MAX_LANGUAGES = 1000  # of more, those with the most texts are learned
 BYTES_AT_ONCE = 1 << 20
 GRAMS_FOR_FULL_WEIGHT = 50  # shorter texts give proportionally weaker answers
+FAMILIAR = 0.5  # a language fits a text if it knows so large a share of the text's n-grams
+GRANTED = 5  # n-grams taken as known, since a word or two proves nothing
 
 
 def grams(text: str) -> list[np.ndarray]:
@@ -56,6 +58,7 @@ class LanguageModel:
     code: np.ndarray  # languages x bits
     weights: np.ndarray  # hashed n-gram x bits: log odds of a one
     trust: np.ndarray  # languages x bits: how often the bit's classifier is right for the language
+    known: np.ndarray  # languages x hashed n-grams: whether the language has it
 
     def answers(self, text: str) -> np.ndarray:
         """Each classifier's mean log odds, weaker for very short texts."""
@@ -81,26 +84,38 @@ class LanguageModel:
         return self.languages[best], float(share[best]), bool(share[best] < AMBIGUOUS * rival)
 
 
+    def fits(self, text: str | None) -> bool:
+        """Whether a text has letters and mostly n-grams that its predicted language knows, however many others
+        were learned.  Very short texts fit as long as they have a letter."""
+        language = self.predict(text)[0]
+        if language == UNKNOWN or language not in self.languages:
+            return False
+        known, n, own = GRANTED, GRANTED, self.known[self.languages.index(language)]
+        for part in grams(text):
+            known, n = known + int(own[part].sum()), n + len(part)
+        return known >= FAMILIAR * n
+
+
 SHARPNESS = 20.0
 AMBIGUOUS = 1.5  # a prediction is ambiguous if it scores less than so many times its rival
 
 
 def learn_languages(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
-    """Learn from ``text`` and non-null ``lang``, at most about ``texts_per_language`` texts each.
+    """Learn from ``text`` and non-null ``lang``, at most about ``texts_per_language`` different texts each.
 
-    Texts are chosen by a hash of their content, so the sample is the same on every run.  N-grams are
-    counted by Spark; the driver receives one fixed-size vector per language.
+    Texts are chosen by a hash of their content, so the sample is the same on every run, and copies count once.  Of
+    more than ``MAX_LANGUAGES`` values of ``lang`` those with the most texts are learned.  N-grams are counted by
+    Spark; the driver receives one fixed-size vector per language.
     """
-    labelled = labelled.where("lang is not null and text is not null").select("lang", "text")
-    totals = {r.lang: r["count"] for r in labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()}
-    if len(totals) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+    labelled = labelled.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("id"))
+    counts = labelled.select("lang", "id").distinct().groupBy("lang").count()
+    totals = {r.lang: r["count"] for r in counts.orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()}
     languages = sorted(totals)
     if not languages:
-        return LanguageModel([], np.zeros((0, 0)), np.zeros((1 << GRAM_BITS, 0)), np.zeros((0, 0)))
+        return LanguageModel([], np.zeros((0, 0)), np.zeros((1 << GRAM_BITS, 0)), np.zeros((0, 0)), np.zeros((0, 1 << GRAM_BITS), bool))
     shares = labelled.sparkSession.createDataFrame([(k, texts_per_language / n) for k, n in totals.items()], "lang string, share double")
-    sample = (labelled.join(F.broadcast(shares), "lang")
-              .where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.col("share") * (1 << 20)).select("lang", "text"))
+    sample = (labelled.join(F.broadcast(shares), "lang").where(F.pmod("id", F.lit(1 << 20)) < F.col("share") * (1 << 20))
+              .dropDuplicates(["lang", "id"]).select("lang", "text"))
 
     def count(key: tuple, texts: pd.DataFrame) -> pd.DataFrame:
         total = np.zeros(1 << GRAM_BITS, np.int64)
@@ -116,7 +131,9 @@ def learn_languages(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LAN
     ones, zeros = ((code == side).T.astype(float) for side in (1, -1))
     mean = lambda side: side @ rate / np.maximum(side.sum(axis=1, keepdims=True), 1)
     weights = (np.log(mean(ones)) - np.log(mean(zeros))).T.astype(np.float32)
-    model = LanguageModel(languages, code, weights, np.ones(code.shape) / max(1, code.shape[1]))
+    # Where texts in a language are many, strays from others get into its counts.
+    known = np.array([(c := counts.get(k, np.zeros(1 << GRAM_BITS))) > c.sum() / (1 << GRAM_BITS) / 50 for k in languages])
+    model = LanguageModel(languages, code, weights, np.ones(code.shape) / max(1, code.shape[1]), known)
 
     def right(parts):
         for part in parts:
@@ -140,8 +157,8 @@ def held_out(share: int, rest: int) -> Callable:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % share == rest, F.lit(False))
 
 
-def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float) -> DataFrame:
-    """The documents, all columns, whose text has letters and fits a language with at least ``min_score``."""
+def drop_unidentified(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The documents, all columns, whose text has letters and fits a learned language."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    score = F.pandas_udf(lambda texts: texts.map(lambda text: shared.value.predict(text)[1]).astype("float64"), "double")
-    return docs.where(score("text") >= min_score)
+    fits = F.pandas_udf(lambda texts: texts.map(lambda text: shared.value.fits(text)).astype(bool), "boolean")
+    return docs.where(fits("text"))

@@ -36,17 +36,18 @@ def repetition_rates(docs: DataFrame, source: str, weights: Mapping[str, float]
     corpus size in UTF-8 bytes, which mixing keeps.
 
     A source's share of the mix is proportional to its weight: the given one, or its size to the power of
-    ``exponent``.
+    ``exponent``.  A source of empty texts can't have a share; its rate is 1, or 0 if it is given no weight.
     """
-    size = F.greatest(F.sum(F.octet_length("text")), F.lit(1)).cast("double")
+    size = F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).cast("double")
     if weights is None:
-        weight = F.pow("size", F.lit(exponent))
+        weight = F.when(F.col("size") > 0, F.pow("size", F.lit(exponent))).otherwise(1.0)
     else:
         given = [F.when(F.col("of").cast("string") == name, F.lit(float(w))) for name, w in weights.items()]
         weight = F.coalesce(*given, F.lit(0.0))
     sizes = stored(docs.groupBy(F.col(source).alias("of")).agg(size.alias("size")).withColumn("weight", weight), "sources")
-    all_size, all_weight = sizes.agg(F.sum("size"), F.sum("weight")).first()
-    rate = F.col("weight") / (all_weight or 1.0) * (all_size or 0.0) / F.col("size")
+    all_size, all_weight = sizes.where("size > 0").agg(F.sum("size"), F.sum("weight")).first()
+    rate = F.when(F.col("size") > 0, F.col("weight") / (all_weight or 1.0) * (all_size or 0.0) / F.nullif("size", F.lit(0.0)))
+    rate = F.coalesce(rate, (F.col("weight") > 0).cast("double"))
     return sizes.select("of", rate.alias("rate")), all_size or 0.0
 
 
@@ -56,13 +57,14 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, exp
 
     Each document appears a Poisson number of times whose mean is its source's repetition rate, found by
     inverting the distribution at a hash of ``doc_id`` and ``seed``; so a run can be repeated exactly, and
-    rows that share an id appear equally often.  Rows without an id are told apart by their text.  Returns the columns of ``docs``.  ``weights`` maps
-    sources to weights (others get none); without it a source weighs its size to the power of ``exponent``.
-    Null is a source of its own, which only gets a weight from ``exponent``.
+    rows that share an id appear equally often.  Rows without an id are told apart by their text.  Null and empty texts
+    have nothing to repeat: they appear once, or not at all if their source has no weight.  Returns the
+    columns of ``docs``.  ``weights`` maps sources to weights (others get none); without it a source weighs its size
+    to the power of ``exponent``.  Null is a source of its own, which only gets a weight from ``exponent``.
     """
     rates, size = repetition_rates(docs, source, weights, exponent)
     draws = F.greatest(F.ceil(F.col("rate") / MAX_MEAN), F.lit(1))
-    rates = rates.select("of", draws.alias("draws"), poisson_table(F.col("rate") / draws).alias("table"))
+    rates = rates.select("of", (F.col("rate") > 0).alias("wanted"), draws.alias("draws"), poisson_table(F.col("rate") / draws).alias("table"))
     rates = F.broadcast(rates) if rates.count() <= SMALL_TABLE_ROWS else rates
     rows = docs.select(F.struct("*").alias("doc")).join(rates, F.col(f"doc.{source}").eqNullSafe(F.col("of")))
 
@@ -73,6 +75,8 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, exp
         return total + F.size(F.filter("table", lambda up_to: up_to <= at))
 
     copies = F.aggregate(F.sequence(F.lit(1), "draws"), F.lit(0), one_draw)
+    is_empty = F.coalesce(F.octet_length("doc.text"), F.lit(0)) == 0
+    copies = F.when(is_empty, F.col("wanted").cast("int")).otherwise(copies)
     rows = rows.select("doc", copies.alias("copies")).where("copies > 0")
     rows = rows.select("doc", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
     rows = rows.select("doc", F.xxhash64(F.lit(seed), F.lit("order"), "doc.doc_id", text_if_no_id, "copy").alias("place"))

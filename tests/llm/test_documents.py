@@ -104,6 +104,32 @@ def test_language_is_found_in_held_out_texts(spark):
     assert {(r.lang_pred, r.score) for r in nothing} == {("und", 0.0)}
 
 
+def test_unknown_languages_are_dropped_and_short_texts_kept(spark, monkeypatch):
+    rng = random.Random(2)
+    syllables = {"aa": "ka to mi ru se".split(), "bb": "schl ung ein ber zw".split()}
+    texts = [" ".join("".join(rng.choices(syllables[lang], k=3)) for _ in range(30)) for lang in ["aa", "bb"] * 40]
+    odd = ["ok", "Miru", "これは日本語で書かれた文章です。", "Привет, как дела сегодня", None, "12 !"]
+    docs = table(spark, texts + odd, ["aa", "bb"] * 40 + [None] * len(odd))
+    kept = {r.doc_id for r in language.drop_unidentified(docs, language.learn_languages(docs)).collect()}
+    assert kept == set(range(82))
+    monkeypatch.setattr(language, "MAX_LANGUAGES", 1)  # of equally many texts the first language by name is learned
+    assert language.learn_languages(docs.where("doc_id > 0 or lang = 'aa'")).languages in (["aa"], ["bb"])
+
+
+def test_copies_do_not_crowd_the_language_sample(spark):
+    docs = table(spark, ["kato miru"] * 500 + [f"tomi ru {k}" for k in range(5)], ["aa"] * 505)
+    model = language.learn_languages(docs, texts_per_language=10)
+    assert model.known[0][np.concatenate(language.grams("tomi ru"))].all()
+
+
+def test_empty_texts_are_not_multiplied(spark):
+    docs = table(spark, ["x" * 500] * 300 + ["", None], None, ["big"] * 300 + ["empty"] * 2)
+    for weights, empty in ((None, 2), ({"big": 1, "empty": 1}, 2), ({"big": 1}, 0)):
+        mixed = [r.doc_id for r in mixing.mix_sources(docs, weights).collect()]
+        assert sum(k >= 300 for k in mixed) == empty
+        assert 200 < len(mixed) < 400
+
+
 @pytest.mark.parametrize("n", [1, 2, 4, 5, 6, 40])
 def test_codewords_differ(n):
     code = language.codewords(n)
@@ -164,5 +190,5 @@ def test_empty_tables(spark):
     assert simhash.simhash_groups(none).count() == simhash.drop_near_copies(none).count() == 0
     assert secrets.secret_digest(none).count() == secrets.redact_secrets(none).count() == 0
     model = language.learn_languages(none)
-    assert language.identify(none, model).count() == language.drop_unidentified(none, model, 0.3).count() == 0
+    assert language.identify(none, model).count() == language.drop_unidentified(none, model).count() == 0
     assert mixing.mix_sources(none).count() == packing.pack_sequences(none).count() == 0

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from querela.operators import case_feed, case_timeline
+from querela.operators.conform import conformed_company_scorecard
+from querela.operators.versions import Versions
+from querela.plans.warehouse import build_warehouse
 from querela.session import fresh_dir, shared_work_dir, stored
 from querela.sources.tables import company_registry, complaint_rows, complaint_updates, municipalities, update_deliveries
 
@@ -29,6 +32,15 @@ def case_changes_by_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
     return feed.changes()
 
 
+def case_warehouse_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the whole warehouse with one record per case, and return the scorecard of the registered companies."""
+    base = fresh_dir(shared_work_dir(spark), "case-warehouse")
+    cases = case_feed.cases_as_records(complaint_rows(spark, source_dir), complaint_updates(spark, source_dir))
+    build_warehouse(spark, cases, base, f"cases_{base[-10:]}")
+    silver = spark.read.parquet(Versions(spark, f"{base}/silver/complaints").newest())
+    return conformed_company_scorecard(silver, company_registry(spark, source_dir)).withColumnRenamed("complaints", "cases")
+
+
 def monthly_status_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     return case_timeline.monthly_status_snapshot(complaint_rows(spark, source_dir), complaint_updates(spark, source_dir))
 

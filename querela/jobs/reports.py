@@ -160,3 +160,11 @@ def status_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 def first_contact_success(spark: SparkSession, source_dir: str) -> DataFrame:
     rows = complaint_rows(spark, source_dir)
     return reports.first_contact_success(first_records(rows, ["company", "opened_at", "answered"]))
+
+
+def response_days_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.response_days_by_channel(complaint_rows(spark, source_dir))
+
+
+def expected_final_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.expected_final_volume(first_records(complaint_rows(spark, source_dir), ["opened_at", "loaded_at"]))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from querela.operators.changes_reference import _EVENTS
 from querela.operators.conform_reference import _REG, _norm
-from querela.sql_rules import day
+from querela.sql_rules import answered, day, mean, number, opened, pct
 
 _NEWEST = "SELECT protocol, " + ", ".join(
     f"arg_max({f}, (changed_at, update_id)) FILTER (WHERE {f} IS NOT NULL) AS {f}"
@@ -59,3 +59,16 @@ hit AS (SELECT r.src_order, ev.ts, ev.status FROM complaint_rows r JOIN ev ON ev
 SELECT r.src_order, r.protocol, r.status AS delivered_status, hit.status AS case_status, hit.ts AS status_since
 FROM complaint_rows r LEFT JOIN hit USING (src_order)
 """
+
+CASE_WAREHOUSE_REFRESH_SQL = f"""
+WITH b AS (SELECT protocol, company, opened_at, answered, response_days FROM complaint_rows
+           QUALIFY row_number() OVER (PARTITION BY protocol ORDER BY src_order DESC) = 1),
+n AS (SELECT protocol, arg_max(answered, (changed_at, update_id)) FILTER (WHERE answered IS NOT NULL) AS answered,
+             arg_max(response_days, (changed_at, update_id)) FILTER (WHERE response_days IS NOT NULL) AS response_days FROM complaint_updates GROUP BY protocol),
+c AS (SELECT b.company, b.opened_at, coalesce(n.answered, b.answered) AS answered, coalesce(n.response_days, b.response_days) AS response_days
+      FROM b LEFT JOIN n USING (protocol)), reg AS ({_REG}), r AS ({opened('c')})
+SELECT reg.registry_id, (SELECT trade_name FROM company_registry g WHERE g.registry_id = reg.registry_id) AS trade_name, oy AS opened_year,
+       om AS opened_month, count(*) AS cases, {mean(number('response_days'))} AS avg_response_days,
+       {pct(f"count(*) FILTER (WHERE {answered()})", 'count(*)')} AS response_rate_pct
+FROM r LEFT JOIN reg ON {_norm('r.company')} = reg.k GROUP BY reg.registry_id, oy, om
+"""

@@ -18,6 +18,9 @@ MART_SCHEMAS = {
 }
 
 
+MEASURES = {"complaints": "long", "avg_response_days": "double", "response_rate_pct": "double", "rank_in_month": "long"}
+
+
 def monthly_marts(opened: DataFrame) -> dict[str, DataFrame]:
     """The marts of whole months of silver rows; equal to those over the star."""
     causes = opened.groupBy(*MONTH, "problem").agg(*scorecard_measures())
@@ -26,6 +29,24 @@ def monthly_marts(opened: DataFrame) -> dict[str, DataFrame]:
             "problem_ranking": causes.select(*MONTH, "problem", "complaints", rank.cast("long").alias("rank_in_month"))}
 
 
+def mart_changes(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
+    """Mart rows that are new, gone or changed from one build of the marts to another, with the values of both.
+
+    Both builds are grouped by label and month, so labels without a name meet as well.
+    """
+    changes = None
+    for name in MART_SCHEMAS:
+        label = "company" if name == "company_scorecard" else "problem"
+        values = F.struct(*[(F.col(c) if c in after[name].columns else F.lit(None)).cast(t).alias(c) for c, t in MEASURES.items()])
+        both = [marts[name].select(F.col(label).alias("label"), *MONTH, F.lit(k).alias("build"), values.alias("own")) for k, marts in enumerate((before, after))]
+        rows = both[0].union(both[1]).groupBy("label", *MONTH).agg(
+            *[F.max(F.when(F.col("build") == k, F.col("own"))).alias(side) for k, side in enumerate(("before", "after"))])
+        rows = rows.where("not before <=> after").withColumn("mart_name", F.lit(name))
+        changes = rows if changes is None else changes.union(rows)
+    change = F.when(F.col("before").isNull(), "new").when(F.col("after").isNull(), "gone").otherwise("changed")
+    return changes.select("mart_name", "label", *MONTH, change.alias("change"), *[F.col(f"{side}.{c}").alias(f"{c}_{side}") for c in MEASURES for side in ("before", "after")])
+
+
 class MonthlyMarts:
     """Silver and marts under one folder, both in one sub-folder per opening month.
 

@@ -434,3 +434,34 @@ def status_mix(rows: DataFrame) -> DataFrame:
     counts = with_opening(rows).groupBy("company", "opened_year", "status").agg(F.count("*").alias("complaints"))
     return counts.select("company", "opened_year", "status", "complaints",
                          _share_within(counts, ["company", "opened_year"], 1).alias("share_pct"))
+
+
+def response_days_by_channel(rows: DataFrame) -> DataFrame:
+    """Response time per purchase channel and opening month; ``measured`` complaints have response days."""
+    days = lenient_number("response_days")
+    return with_opening(rows).groupBy("channel", "opened_year", "opened_month").agg(
+        F.count("*").alias("complaints"), F.count(days).alias("measured"), F.round(F.avg(days), 1).alias("avg_response_days"))
+
+
+def expected_final_volume(cases: DataFrame) -> DataFrame:
+    """Cases per opening month, and how many are to be expected once late ones have arrived.
+
+    ``cases`` hold each case's first record.  A month grows from one age (in months) to the next as older months did
+    at that age.  After the first count everything runs on one row per opening month and delay.
+    """
+    opened, arrived = month_index(F.col("opened_year"), F.col("opened_month")), month_index(F.year("loaded_at"), F.month("loaded_at"))
+    dated = with_opening(cases).select(opened.alias("month"), arrived.alias("arrived"))
+    counts = dated.groupBy("month", "arrived").agg(F.count("*").alias("n")).withColumn("lag", F.greatest(F.col("arrived") - F.col("month"), F.lit(0)))
+    latest, longest = counts.agg(F.max("arrived"), F.max("lag")).first()
+    counts = counts.withColumn("age", F.greatest(F.lit(latest) - F.col("month"), F.lit(0)))
+
+    # Cases that had come after k months, and after k + 1, over the months that are older than k.
+    known = counts.where("age > 0 and lag <= age").withColumn("k", F.explode(F.sequence(F.greatest(F.col("lag") - 1, F.lit(0)), F.col("age") - 1)))
+    growth = known.groupBy("k").agg(F.sum("n").alias("after"), F.sum(F.when(F.col("lag") <= F.col("k"), F.col("n"))).alias("before"))
+    growth = growth.select("k", F.coalesce(F.col("after") / F.col("before"), F.lit(1.0)).alias("growth"))
+
+    months = counts.groupBy("month", "age").agg(F.sum("n").alias("cases"))
+    ahead = F.explode_outer(F.when(F.col("age") < F.lit(longest), F.sequence("age", F.lit(longest) - 1)))
+    expected = months.withColumn("k", ahead).join(growth, "k", "left").groupBy("month", "cases").agg(F.product(F.coalesce("growth", F.lit(1.0))).alias("growth"))
+    return expected.select(F.floor(F.col("month") / 12).cast("long").alias("opened_year"), (F.col("month") % 12 + 1).cast("long").alias("opened_month"),
+                           "cases", (F.col("cases") * F.col("growth")).alias("expected_cases"))

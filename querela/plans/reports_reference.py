@@ -243,3 +243,21 @@ SELECT company, oy AS opened_year, status, complaints,
        {pct('complaints', 'sum(complaints) OVER (PARTITION BY company, oy)')} AS share_pct
 FROM c
 """
+
+RESPONSE_DAYS_BY_CHANNEL_SQL = f"""
+SELECT channel, oy AS opened_year, om AS opened_month, count(*) AS complaints, count({number('response_days')}) AS measured,
+       {mean(number('response_days'))} AS avg_response_days
+FROM ({opened()}) GROUP BY channel, oy, om
+"""
+
+# Every month with the number of its cases known at every age, in full.
+EXPECTED_FINAL_VOLUME_SQL = f"""
+WITH f AS (SELECT * FROM complaint_rows QUALIFY row_number() OVER (PARTITION BY protocol ORDER BY src_order) = 1),
+c AS (SELECT oy * 12 + om AS m, year(loaded_at) * 12 + month(loaded_at) AS a FROM ({opened('f')})),
+l AS (SELECT m, greatest(a - m, 0) AS lag, greatest((SELECT max(a) FROM c) - m, 0) AS age FROM c),
+k AS (SELECT unnest(range((SELECT max(lag) FROM l))) AS k),
+g AS (SELECT k, count(*) FILTER (WHERE lag <= k + 1) AS above, count(*) FILTER (WHERE lag <= k) AS below FROM k LEFT JOIN l ON age >= k + 1 GROUP BY k),
+t AS (SELECT m, age, count(*) AS cases FROM l GROUP BY m, age)
+SELECT (m - 1) // 12 AS opened_year, (m - 1) % 12 + 1 AS opened_month, cases,
+       cases * coalesce((SELECT product(CASE WHEN below = 0 THEN 1.0 ELSE above / below END) FROM g WHERE k >= age), 1.0) AS expected_cases FROM t
+"""

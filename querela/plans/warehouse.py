@@ -266,10 +266,15 @@ def refresh_warehouse(spark: SparkSession, csv_paths: str | list[str], warehouse
     """
     from querela.sources.csv_intake import read_delivered_csv
 
+    rows = read_delivered_csv(spark, csv_paths, COMPLAINT_SCHEMA, sep=sep, encoding=encoding, null_value=null_value)
+    return build_warehouse(spark, rows, warehouse_dir, mart_namespace)
+
+
+def build_warehouse(spark: SparkSession, rows: DataFrame, warehouse_dir: str, mart_namespace: str) -> DataFrame:
+    """The same from rows in the layout of complaint records, such as one row per case."""
     base = warehouse_dir.rstrip("/")
     versions = Versions(spark, f"{base}/silver/complaints")
-    versions.write(read_delivered_csv(spark, csv_paths, COMPLAINT_SCHEMA, sep=sep, encoding=encoding,
-                                      null_value=null_value), versions.next_number())
+    versions.write(rows, versions.next_number())
     silver_path = versions.newest()
     silver = spark.read.parquet(silver_path)
     star = StarBuilder(silver)

@@ -7,8 +7,11 @@ case number (``protocol``); time order within a case is (time, update_id).
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from querela.functions.measures import rounded_ratio
 from querela.operators.numbering import number_integers, number_rows
@@ -211,73 +214,84 @@ def delivery_reconciliation(deliveries: DataFrame, updates: DataFrame, rows: Dat
 # --------------------------------------------------------------------------- stored case state
 
 CASES_PER_BUCKET = 1_000_000
-APPLIED_SCHEMA = "update_id long"
-ORPHAN_SCHEMA = "update_id long, protocol string, changed_at timestamp_ntz"
+HANDLED_SCHEMA = "update_id long, protocol string, changed_at timestamp_ntz, known boolean"
+BUCKETS_SCHEMA = "bucket int, state string, handled string"
 
 
 class CaseStateTable:
     """The current state of all cases, stored in buckets by case number.
 
-    A merge writes the buckets it changes, the messages it used and a list of
-    all current buckets to one new folder, which counts once it is logged; so a
-    merge that stops halfway leaves nothing behind and can be run again.
+    Each bucket also lists the messages it has handled, so a merge only opens
+    the buckets that its messages belong to.  It writes what it changes and a
+    list of all current buckets to one new folder, which counts once it is
+    logged; a merge that stops halfway leaves nothing behind and can be run again.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.versions = spark, Versions(spark, path)
+        self.state_schema = base_state(spark.createDataFrame([], COMPLAINT_SCHEMA)).schema
 
     def create(self, rows: DataFrame, cases_per_bucket: int = CASES_PER_BUCKET) -> None:
         """Store the latest record of each case; the number of buckets follows the number of cases."""
         state = stored(base_state(rows), "cases")
-        buckets = state.count() // cases_per_bucket + 1
-        self._publish(state, range(buckets), {b: None for b in range(buckets)})
-
-    def _publish(self, state: DataFrame, changed, current: dict[int, str | None],
-                 applied: DataFrame | None = None, orphans: DataFrame | None = None) -> None:
-        folder = self.versions.new_folder()
-        bucket = F.pmod(F.xxhash64("protocol"), F.lit(len(current))).cast("int")
-        state.withColumn("bucket", bucket).repartition("bucket").write.partitionBy("bucket").parquet(f"{folder}/state")
-        empty = self.spark.createDataFrame
-        (empty([], APPLIED_SCHEMA) if applied is None else applied).write.parquet(f"{folder}/applied")
-        (empty([], ORPHAN_SCHEMA) if orphans is None else orphans).write.parquet(f"{folder}/orphans")
-        current = current | {b: f"{folder}/state/bucket={b}" for b in changed}
-        self.spark.createDataFrame([*current.items()], "bucket int, path string").coalesce(1).write.parquet(f"{folder}/buckets")
+        buckets = range(state.count() // cases_per_bucket + 1)
+        self._publish({b: (None, None) for b in buckets}, state, buckets)
+
+    def _publish(self, current: dict[int, tuple], state: DataFrame | None, changed: Iterable[int],
+                 handled: DataFrame | None = None, touched: Iterable[int] = ()) -> None:
+        """Store new contents of the ``changed`` buckets and new message lists of the ``touched`` ones."""
+        folder, bucket = self.versions.new_folder(), _bucket(len(current))
+        for name, rows in (("state", state), ("handled", handled)):
+            if rows is not None:
+                rows.withColumn("bucket", bucket).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{folder}/{name}")
+        changed, touched = set(changed), set(touched)
+        listed = [(b, f"{folder}/state/bucket={b}" if b in changed else old, f"{folder}/handled/bucket={b}" if b in touched else before)
+                  for b, (old, before) in current.items()]
+        self.spark.createDataFrame(listed, BUCKETS_SCHEMA).coalesce(1).write.parquet(f"{folder}/buckets")
         self.versions.record(self.versions.next_number(), folder)
 
-    def _buckets(self) -> dict[int, str]:
-        return {r.bucket: r.path for r in self.spark.read.parquet(f"{self.versions.newest()}/buckets").collect()}
+    def _buckets(self) -> dict[int, tuple[str, str | None]]:
+        """Where each bucket's cases and handled messages are."""
+        return {r.bucket: (r.state, r.handled) for r in self.spark.read.parquet(f"{self.versions.newest()}/buckets").collect()}
 
-    def _read(self, paths: list[str]) -> DataFrame:
-        schema = base_state(self.spark.createDataFrame([], COMPLAINT_SCHEMA)).schema
-        present = [p for p in paths if path_exists(self.spark, p)]  # a bucket without cases has no folder
+    def _read(self, paths: Iterable[str | None], schema: T.StructType | str) -> DataFrame:
+        present = [p for p in paths if p and path_exists(self.spark, p)]  # an empty bucket has no folder
         return self.spark.read.schema(schema).parquet(*present) if present else self.spark.createDataFrame([], schema)
 
     def read(self) -> DataFrame:
         """The current state of every case."""
-        return self._read(list(self._buckets().values()))
+        return self._read([state for state, _ in self._buckets().values()], self.state_schema)
 
     def orphans(self) -> DataFrame:
         """Messages whose case is unknown, each reported once."""
-        return self.spark.read.schema(ORPHAN_SCHEMA).parquet(*[f"{f}/orphans" for f in self.versions.folders().values()])
-
-    def applied(self) -> DataFrame:
-        return self.spark.read.schema(APPLIED_SCHEMA).parquet(*[f"{f}/applied" for f in self.versions.folders().values()])
+        handled = self._read([handled for _, handled in self._buckets().values()], HANDLED_SCHEMA)
+        return handled.where(~F.col("known")).drop("known")
 
     def merge(self, messages: DataFrame) -> int:
         """Merge change messages and return how many were new; used ones and known orphans are skipped.
 
-        Only buckets that hold a case with a new message are read in full and written again.
+        Only buckets that the messages belong to are opened, and only those with a new message written again.
         """
         buckets = self._buckets()
+        bucket = _bucket(len(buckets)).alias("bucket")
+
+        def holding(rows: DataFrame) -> list[int]:
+            return [r.bucket for r in rows.select(bucket).distinct().collect()]
+
         messages = distinct_messages(messages.select("update_id", "protocol", "changed_at", *STATE_FIELDS))
-        messages = messages.join(self.applied().union(self.orphans().select("update_id")), "update_id", "left_anti")
-        cases = self.read().select("protocol", F.lit(True).alias("known"))
-        messages = stored(messages.join(cases, "protocol", "left"), "messages")
-        known = messages.where("known").drop("known")
-        bucket = F.pmod(F.xxhash64("protocol"), F.lit(len(buckets))).cast("int").alias("bucket")
-        changed = [r.bucket for r in known.select(bucket).distinct().collect()]
-        orphans = messages.where("known is null").select("update_id", "protocol", "changed_at")
-        if changed or orphans.limit(1).count():
-            merged, used = merge_changes(self._read([buckets[b] for b in changed]), known)
-            self._publish(merged, changed, buckets, used, orphans)
+        met = holding(messages)
+        handled = self._read([buckets[b][1] for b in met], HANDLED_SCHEMA)
+        cases = self._read([buckets[b][0] for b in met], self.state_schema).select("protocol", F.lit(True).alias("known"))
+        messages = messages.join(handled, "update_id", "left_anti").join(cases, "protocol", "left")
+        messages = stored(messages.withColumn("known", F.coalesce("known", F.lit(False))), "messages")
+        known, touched = messages.where("known").drop("known"), holding(messages)
+        if touched:
+            changed = holding(known)
+            state = merge_changes(self._read([buckets[b][0] for b in changed], self.state_schema), known)[0] if changed else None
+            before = self._read([buckets[b][1] for b in touched], HANDLED_SCHEMA)
+            self._publish(buckets, state, changed, before.unionByName(messages.select(before.columns)), touched)
         return known.count()
+
+
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("protocol"), F.lit(buckets)).cast("int")

@@ -171,7 +171,24 @@ def test_stored_state_merges_once_even_if_a_run_stops(spark, workdir, monkeypatc
     final = {r["protocol"]: r for r in changes.public_state(table.read()).collect()}
     assert len(final) == 40 and final["P1"]["status"] == "Closed" and final["P1"]["updates_applied"] == 1
     assert [r["protocol"] for r in table.orphans().collect()] == ["NOPE"]
-    assert len(before) == 5 and len(set(table._buckets().values()) - set(before.values())) == 1
+    changed = {b for b, (state, _) in table._buckets().items() if state != before[b][0]}
+    assert len(before) == 5 and len(changed) == 1
+
+
+def test_small_delivery_opens_only_its_own_buckets(spark, workdir, monkeypatch):
+    rows = complaints(spark, [{"protocol": f"P{i}", "company": "A", "status": "Open"} for i in range(40)])
+    message = lambda k, case: (k, case, dt.datetime(2024, 1, k), "Closed", None, None, None, None, None, None)
+    table = changes.CaseStateTable(spark, f"{workdir}/state")
+    table.create(rows, cases_per_bucket=10)
+    every = [message(k + 1, f"P{k}") for k in range(20)] + [message(21, None), message(22, "NOPE")]
+    assert table.merge(spark.createDataFrame(every, MESSAGES)) == 20
+    opened, read = set(), table._read
+    monkeypatch.setattr(table, "_read", lambda paths, schema: read(opened.update(paths := [*paths]) or paths, schema))
+    assert table.merge(spark.createDataFrame([every[3], message(23, "P3"), message(24, "P3")], MESSAGES)) == 2
+    assert len({path.rsplit("=", 1)[1] for path in opened}) == 1
+    final = {r["protocol"]: r["updates_applied"] for r in table.read().collect()}
+    assert final == {f"P{i}": 3 if i == 3 else int(i < 20) for i in range(40)}
+    assert sorted(r["update_id"] for r in table.orphans().collect()) == [21, 22]
 
 
 def test_interrupted_delivery_is_not_read_and_loads_again(spark, workdir):

@@ -8,10 +8,12 @@ Nothing is deleted; folders that no current entry names can be removed at leisur
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 LOG_SCHEMA = "number bigint, attempt bigint, folder string"
+FAN_IN = 16  # folders that are joined into one
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -45,8 +47,12 @@ class Versions:
 
     def record(self, number: int, folder: str) -> None:
         """Make a completely written folder the valid one of ``number``."""
-        entry = (number, len(self._entries()), folder.rsplit("/", 1)[1])
-        self.spark.createDataFrame([entry], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/log")
+        self._log([number], folder)
+
+    def _log(self, numbers: list[int], folder: str) -> None:
+        attempt = len(self._entries())
+        entries = [(n, attempt, folder.rsplit("/", 1)[1]) for n in numbers]
+        self.spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/log")
 
     def write(self, df: DataFrame, number: int) -> None:
         folder = self.new_folder()
@@ -55,5 +61,20 @@ class Versions:
 
     def read(self, schema, before: int | None = None) -> DataFrame:
         """The rows of all valid folders."""
-        folders = list(self.folders(before).values())
+        folders = list(dict.fromkeys(self.folders(before).values()))
         return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+
+    def combine(self, before: int, schema: str, arrange: Callable[[DataFrame], DataFrame]) -> None:
+        """Gather the rows of past numbers in fewer folders, laid out by ``arrange``.
+
+        Called ahead of each number, it joins the last ``FAN_IN`` folders whenever so many have come together, then
+        as many joined ones, and so on.  So a reader meets few folders, and a row is rewritten a few times in all.
+        """
+        span = 1
+        while before and before % (span * FAN_IN) == 0:
+            span *= FAN_IN
+        recent = {n: f for n, f in self.folders(before).items() if n >= before - span}
+        if len(folders := list(dict.fromkeys(recent.values()))) > 1:
+            folder = self.new_folder()
+            arrange(self.spark.read.schema(schema).parquet(*folders)).write.parquet(folder)
+            self._log(list(recent), folder)

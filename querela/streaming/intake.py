@@ -65,11 +65,13 @@ def dedup_to_silver(spark: SparkSession, source_dir: str, silver_path: str, seen
     Within a micro-batch the earliest ``src_order`` per content is kept (an
     aggregation, so copies collapse map-side); against earlier batches a
     store of content fingerprints decides.  It is sorted by the
-    fingerprints' first digits, so a small batch skips most of it.
+    fingerprints' first digits, so a small batch skips most of it, and the
+    folders of past batches are joined as they add up.
     """
     silver, seen = Versions(spark, silver_path), Versions(spark, seen_path)
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        seen.combine(batch_id, SEEN_SCHEMA, _by_prefix)
         firsts = keep_first_per_content(batch, CONTENT_COLUMNS).withColumn("fp", content_fingerprint())
         firsts = firsts.withColumn("prefix", F.substring("fp", 1, PREFIX_DIGITS))
         prefixes = [r.prefix for r in firsts.select("prefix").distinct().collect()]
@@ -78,8 +80,7 @@ def dedup_to_silver(spark: SparkSession, source_dir: str, silver_path: str, seen
         firsts.join(earlier, ["prefix", "fp"], "left_anti").select(*COMPLAINT_COLUMNS).write.parquet(folder)
         fp = spark.read.schema(COMPLAINT_SCHEMA).parquet(folder).select(content_fingerprint().alias("fp"))
         marks = seen.new_folder()
-        (fp.withColumn("prefix", F.substring("fp", 1, PREFIX_DIGITS)).hint("rebalance", "prefix")
-           .sortWithinPartitions("prefix").write.parquet(marks))
+        _by_prefix(fp.withColumn("prefix", F.substring("fp", 1, PREFIX_DIGITS))).write.parquet(marks)
         seen.record(batch_id, marks)
         silver.record(batch_id, folder)
 
@@ -93,6 +94,10 @@ PREFIX_DIGITS = 2  # 256 prefixes at most
 SEEN_SCHEMA = "fp string, prefix string"
 
 
+def _by_prefix(fingerprints: DataFrame) -> DataFrame:
+    return fingerprints.hint("rebalance", "prefix").sortWithinPartitions("prefix")
+
+
 def read_batched(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     return Versions(spark, path).read(COMPLAINT_SCHEMA).select(*columns)
 

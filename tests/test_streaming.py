@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from querela.operators import versions
 from querela.operators.versions import Versions
 from querela.plans import reports
 from querela.schema import COMPLAINT_COLUMNS
@@ -96,3 +97,16 @@ def test_stopped_batches_are_made_up_for(spark, workdir, monkeypatch, job, stop)
     rows.write.parquet(f"{source}/p")
     run()
     assert got == bag(read().collect())
+
+
+def test_fingerprints_of_many_batches_are_kept_in_few_folders(spark, workdir, monkeypatch):
+    monkeypatch.setattr(versions, "FAN_IN", 2)
+    rows = _records(spark)
+    for k in range(5):  # each arrival repeats the last record of the one before
+        rows.where(f"src_order between {2 * k + 1} and {2 * k + 3}").coalesce(1).write.parquet(f"{workdir}/in/p{k}")
+        intake.dedup_to_silver(spark, f"{workdir}/in/*", f"{workdir}/silver", f"{workdir}/seen", f"{workdir}/checkpoint")
+    kept = intake.read_batched(spark, f"{workdir}/silver", ["src_order"]).collect()
+    assert sorted(r["src_order"] for r in kept) == list(range(1, 12))
+    seen = Versions(spark, f"{workdir}/seen")
+    assert len(seen.folders()) == 5 and len(set(seen.folders().values())) == 2
+    assert seen.read(intake.SEEN_SCHEMA).count() == 11

@@ -236,12 +236,15 @@ def extend_dimension(spark: SparkSession, dim_path: str, batch_rows: DataFrame,
     """Append values first seen in this batch with keys after the current maximum.
 
     Existing rows are never rewritten, so no key is ever renumbered.  New
-    values are numbered by their first ``order_col`` within the batch.
+    values are numbered by their first ``order_col`` within the batch.  They
+    count once all are written; a batch that stopped halfway, or is offered
+    again, can simply be loaded again.
     """
+    versions = Versions(spark, dim_path)
     firsts = batch_rows.groupBy(*natural_key).agg(F.min(order_col).alias("first_seen"))
     offset = 0
-    if path_exists(spark, dim_path):
-        existing = spark.read.parquet(dim_path)
+    if versions.newest():
+        existing = extended_dimension(spark, dim_path)
         cond = None
         for k in natural_key:
             c = firsts[k].eqNullSafe(existing[k])
@@ -250,7 +253,12 @@ def extend_dimension(spark: SparkSession, dim_path: str, batch_rows: DataFrame,
         offset = existing.agg(F.max(key_col)).collect()[0][0] or 0
     new_rows = number_integers(firsts, "first_seen", key_col).select((F.col(key_col) + F.lit(offset)).cast("long").alias(key_col), *natural_key,
                                      F.lit(load_id).cast("long").alias("first_load"))
-    new_rows.write.mode("append").parquet(dim_path)
+    versions.write(new_rows, versions.next_number())
+
+
+def extended_dimension(spark: SparkSession, dim_path: str) -> DataFrame:
+    """All values that :func:`extend_dimension` has stored under a folder."""
+    return spark.read.parquet(*Versions(spark, dim_path).folders().values())
 
 
 # --------------------------------------------------------------------------- full refresh

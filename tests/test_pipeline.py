@@ -201,3 +201,17 @@ def test_interrupted_delivery_is_not_read_and_loads_again(spark, workdir):
     warehouse.append_new_deliveries(spark, rows, silver, log, 1)
     stored = warehouse.read_appended_silver(spark, silver, log, COMPLAINT_COLUMNS)
     assert sorted(stored.collect()) == sorted(rows.collect())
+
+
+def test_dimension_keys_outlive_a_stopped_and_a_repeated_load(spark, workdir, monkeypatch):
+    batch = lambda *names: complaints(spark, [{"company": n} for n in names])
+    extend = lambda rows, load: warehouse.extend_dimension(spark, f"{workdir}/dim", rows, ["company"], "company_id", load)
+    extend(batch("B", None, "B"), 1)
+    with monkeypatch.context() as patch:  # stops once its rows are written, before they count
+        patch.setattr(warehouse.Versions, "record", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+        with pytest.raises(RuntimeError):
+            extend(batch("C", "A"), 2)
+    for load in (2, 3):
+        extend(batch("A", "B", "C", None), load)
+    found = warehouse.extended_dimension(spark, f"{workdir}/dim").collect()
+    assert {tuple(r) for r in found} == {(1, "B", 1), (2, None, 1), (3, "A", 2), (4, "C", 2)} and len(found) == 4

@@ -18,7 +18,10 @@ from querela.llm.vectors import matrix
 from querela.session import stored
 
 BINS = 1024
-CANDIDATES_PER_BLOCK = 1024
+CANDIDATES_PER_BLOCK = 1024  # at least; queries are sent to every block, so large tables get larger ones
+BLOCKS = 64  # so many blocks share the work before they grow
+NUMBERS_PER_BLOCK = 1 << 22  # vector components in a block, at most
+SCORED_AT_ONCE = 4096  # candidates of a block
 QUERIES_PER_BLOCK = 256
 HISTOGRAMS_HELD = 64  # query blocks whose counts a task holds before it passes them on
 
@@ -37,16 +40,16 @@ def _blocks(rows: DataFrame, n: int) -> DataFrame:
     return rows.groupBy("dims", "block").applyInPandas(_to_block, BLOCK)
 
 
-def _scores(row) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query ids, candidate ids and their exact inner products; a query's own row scores lowest."""
+def _scores(row) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Query ids, some candidate ids and their exact inner products; a query's own row scores lowest."""
     ids, own = np.frombuffer(row.ids, np.int64), np.frombuffer(row.query_ids, np.int64)
     a, b = (np.frombuffer(x, np.int64).reshape(len(k), -1) for x, k in ((row.query_vectors, own), (row.vectors, ids)))
-    if np.abs(a).max(initial=0) * float(np.abs(b).max(initial=0)) * row.dims < 2**53:
-        scores = (a.astype(np.float64) @ b.T.astype(np.float64)).astype(np.int64)
-    else:
-        scores = a @ b.T
-    scores[own[:, None] == ids] = np.iinfo(np.int64).min
-    return own, ids, scores
+    small = np.abs(a).max(initial=0) * float(np.abs(b).max(initial=0)) * row.dims < 2**53
+    for start in range(0, len(ids), SCORED_AT_ONCE):
+        some, vectors = ids[start:start + SCORED_AT_ONCE], b[start:start + SCORED_AT_ONCE]
+        scores = (a.astype(np.float64) @ vectors.T.astype(np.float64)).astype(np.int64) if small else a @ vectors.T
+        scores[own[:, None] == some] = np.iinfo(np.int64).min
+        yield own, some, scores
 
 
 def _count(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -62,14 +65,14 @@ def _count(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
     for part in parts:
         for row in part.itertuples():
-            _, _, scores = _scores(row)
             low, size = (np.frombuffer(x, np.int64)[:, None] for x in (row.low, row.size))
             width = -(-size // BINS)
-            inside = (scores >= low) & (scores < low + size)
-            query = np.nonzero(inside)[0]
-            bins = (scores - low)[inside] // np.broadcast_to(width, scores.shape)[inside]
-            counts = np.bincount(query * BINS + bins, minlength=len(low) * BINS).reshape(-1, BINS)
-            held[row.query_ids] = held.get(row.query_ids, 0) + counts
+            for _, _, scores in _scores(row):
+                inside = (scores >= low) & (scores < low + size)
+                query = np.nonzero(inside)[0]
+                bins = (scores - low)[inside] // np.broadcast_to(width, scores.shape)[inside]
+                counts = np.bincount(query * BINS + bins, minlength=len(low) * BINS).reshape(-1, BINS)
+                held[row.query_ids] = held.get(row.query_ids, 0) + counts
             if len(held) >= HISTOGRAMS_HELD:
                 yield release()
     if held:
@@ -80,15 +83,14 @@ def _select(k: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]
     def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
             for row in part.itertuples():
-                own, ids, scores = _scores(row)
                 low = np.frombuffer(row.low, np.int64)[:, None]
-                # Of scores equal to the k-th highest, a block's k smallest ids are enough.
-                order = np.argsort(ids, kind="stable")
-                equal = scores[:, order] == low
-                keep = scores[:, order] > low
-                keep |= equal & (np.cumsum(equal, axis=1) <= k)
-                query, candidate = np.nonzero(keep)
-                yield pd.DataFrame({"query_id": own[query], "vec_id": ids[order][candidate], "score": scores[:, order][query, candidate]})
+                for own, ids, scores in _scores(row):
+                    # Of scores equal to the k-th highest, the k smallest ids among these candidates are enough.
+                    order = np.argsort(ids, kind="stable")
+                    ids, scores = ids[order], scores[:, order]
+                    equal = scores == low
+                    query, candidate = np.nonzero((scores > low) | equal & (np.cumsum(equal, axis=1) <= k))
+                    yield pd.DataFrame({"query_id": own[query], "vec_id": ids[candidate], "score": scores[query, candidate]})
     return run
 
 
@@ -104,7 +106,8 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     queries = stored(queries.where(usable).groupBy("id").agg(F.min("vector").alias("vector")), "queries")
     n_queries = queries.count() // QUERIES_PER_BLOCK + 1
     candidates = candidates.where(usable)
-    n_blocks = candidates.count() // CANDIDATES_PER_BLOCK + 1
+    n, dims = candidates.agg(F.count("*"), F.max(F.size("vector"))).first()
+    n_blocks = n // max(min(NUMBERS_PER_BLOCK // (dims or 1), max(n // BLOCKS, CANDIDATES_PER_BLOCK)), 1) + 1
     blocks = stored(_blocks(candidates, n_blocks), "candidates")
     longest = blocks.groupBy("dims").agg(F.max("longest").alias("longest"))
 

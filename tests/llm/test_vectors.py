@@ -45,6 +45,7 @@ def test_near_vectors_match_brute_force(spark, monkeypatch):
 def test_top_k_matches_brute_force(spark, monkeypatch, scale):
     monkeypatch.setattr("querela.llm.top_k.CANDIDATES_PER_BLOCK", 40)
     monkeypatch.setattr("querela.llm.top_k.QUERIES_PER_BLOCK", 5)
+    monkeypatch.setattr("querela.llm.top_k.SCORED_AT_ONCE", 16)
     rng = np.random.default_rng(7)
     vectors = rng.integers(-scale, scale, (200, 4))
     vectors[50:120] = vectors[50]  # ties

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from querela.functions import blank_to_null, lenient_number, parse_day, tidy_text, yes_no_flag
+from querela.operators.repeated import split_repeated
 from querela.schema import CONTENT_COLUMNS, TEXT_COLUMNS, TEXT_FIRST_ORDER
 
 ATTRIBUTE_TEXT = TEXT_COLUMNS[:15]  # company .. classifier_code
@@ -45,13 +46,19 @@ def keep_first_per_content(rows: DataFrame, content: list[str], order_col: str =
                            carried: tuple[str, ...] = ("loaded_at", "source_file")) -> DataFrame:
     """One row per distinct content (NULL equals NULL): the one with the smallest order value.
 
-    An aggregation, not a window: partial aggregation collapses copies on the
-    map side, so a content value repeated millions of times costs one row per
-    task before the shuffle.  The carried columns come from the same row as
-    the minimum (struct ordering compares ``order_col`` first, which is unique).
+    Only contents that come again are grouped.  That is an aggregation, not a
+    window: partial aggregation collapses copies on the map side, so a content
+    value repeated millions of times costs one row per task before the shuffle.
     """
-    first = F.min(F.struct(order_col, *carried)).alias("_first")
-    kept = rows.groupBy(*content).agg(first)
+    once, copies = split_repeated(rows, content)
+    columns = [order_col, *carried, *content]
+    return once.select(*columns).union(_first_of_copies(copies, content, order_col, carried).select(*columns))
+
+
+def _first_of_copies(rows: DataFrame, content: list[str], order_col: str = "src_order",
+                     carried: tuple[str, ...] = ("loaded_at", "source_file")) -> DataFrame:
+    """The carried columns come from the same row as the minimum (struct ordering compares ``order_col`` first)."""
+    kept = rows.groupBy(*content).agg(F.min(F.struct(order_col, *carried)).alias("_first"))
     return kept.select(*[F.col(f"_first.{c}").alias(c) for c in (order_col, *carried)], *content)
 
 

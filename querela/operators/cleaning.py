@@ -74,15 +74,18 @@ def clean_silver(rows: DataFrame) -> DataFrame:
     days are parsed from the raw text; then records equal in every output
     column except the delivery columns collapse to the earliest one.
     """
-    typed = rows.select(
+    once, several = map(_typed, split_repeated(rows, ["protocol"]))  # equal records belong to one case
+    content = [c for c in once.columns if c not in ("src_order", "loaded_at", "source_file")]
+    return once.union(_first_of_copies(several, content).select(*once.columns))
+
+
+def _typed(rows: DataFrame) -> DataFrame:
+    return rows.select(
         "src_order", "protocol", "loaded_at", "source_file",
         *[blank_to_null_tidy(c).alias(c) for c in ATTRIBUTE_TEXT],
         parse_day("opened_at").alias("opened_date"), parse_day("closed_at").alias("closed_date"),
         parse_day("response_deadline").alias("deadline_date"),
         "review_days", "rating", lenient_number("response_days").alias("response_days"))
-    content = [c for c in typed.columns if c not in ("src_order", "loaded_at", "source_file")]
-    kept = keep_first_per_content(typed, content)
-    return kept.select(*typed.columns)
 
 
 def blank_to_null_tidy(column: str) -> Column:

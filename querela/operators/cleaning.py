@@ -115,7 +115,8 @@ def split_quarantine(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 def protocol_conflicts(rows: DataFrame) -> DataFrame:
     """Case numbers delivered with two or more different contents (corrections)."""
     content = [c for c in CONTENT_COLUMNS if c != "protocol"]
-    versions = rows.groupBy("protocol", *content).agg(
+    _, several = split_repeated(rows, ["protocol"])
+    versions = several.groupBy("protocol", *content).agg(
         F.count("*").alias("n"), F.min("src_order").alias("lo"), F.max("src_order").alias("hi"))
     per_case = versions.groupBy("protocol").agg(
         F.sum("n").cast("long").alias("records"), F.count("*").alias("versions"),

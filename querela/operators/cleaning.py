@@ -134,8 +134,8 @@ def delivery_reconciliation(rows: DataFrame) -> DataFrame:
     per_file = rows.groupBy("source_file").agg(
         F.count("*").alias("records"), F.min("loaded_at").alias("first_loaded_at"),
         F.max("loaded_at").alias("last_loaded_at"))
-    firsts = rows.groupBy(*CONTENT_COLUMNS).agg(F.min(F.struct("src_order", "source_file")).alias("_first"))
-    firsts = firsts.groupBy(F.col("_first.source_file").alias("source_file")).agg(F.count("*").alias("_firsts"))
+    firsts = keep_first_per_content(rows, CONTENT_COLUMNS, carried=("source_file",))
+    firsts = firsts.groupBy("source_file").agg(F.count("*").alias("_firsts"))
     return per_file.join(firsts, "source_file", "left").select(
         "source_file", "records", "first_loaded_at", "last_loaded_at",
         (F.col("records") - F.coalesce("_firsts", F.lit(0))).alias("resent"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from querela.operators.cleaning import keep_first_per_content
+from querela.operators.repeated import split_repeated
 from querela.operators.versions import Versions
 from querela.plans.monthly_marts import MART_SCHEMAS, monthly_marts
 from querela.plans.reports import with_opening
@@ -45,10 +46,11 @@ class DistinctSilver:
         A re-sent copy takes the place of a withdrawn original; only contents that lose their record are looked for
         among all ``delivered`` records.  Files withdrawn earlier must be in the list again, or their copies may return.
         """
-        silver, folder = self.read(), self.versions.new_folder()
+        silver, folder, files = self.read(), self.versions.new_folder(), F.broadcast(files)
         removed = silver.join(files, "source_file", "left_semi")
         lost = removed.select(content_fingerprint().alias("content")).distinct()
-        others = delivered.join(files, "source_file", "left_anti").withColumn("content", content_fingerprint()).join(lost, "content", "left_semi")
+        _, copies = split_repeated(delivered, CONTENT_COLUMNS)  # other records have nothing to take their place
+        others = copies.join(files, "source_file", "left_anti").withColumn("content", content_fingerprint()).join(lost, "content", "left_semi")
         restored = keep_first_per_content(others, CONTENT_COLUMNS).withColumn("change", F.lit("restored"))
         columns = [*COMPLAINT_COLUMNS, "change"]
         restored.select(*columns).union(removed.withColumn("change", F.lit("removed")).select(*columns)).write.parquet(f"{folder}/changes")

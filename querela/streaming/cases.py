@@ -5,12 +5,8 @@ All functions process what has arrived and stop; called again with the same chec
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from querela.functions import parse_day
 from querela.operators.changes import is_closed
@@ -104,60 +100,67 @@ def first_responses(rows: DataFrame, matches_path: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- overdue alerts
 
-ALERT = "protocol string, company string, deadline_date date, alert_at timestamp"
-CASE = "number long, company string, deadline_date date, alert_at long, at array<long>, id array<long>, closed array<boolean>, decided boolean"
-BEFORE_ALL = -(1 << 62)  # stands for the id of a record's own status, which comes before messages of the same time
+ALERT = "protocol string, company string, deadline_date date, alert_at timestamp_ntz"
+EVENT = ("protocol string, at timestamp_ntz, id long, is_record boolean, is_closed boolean, company string, deadline_date date, "
+         "alert_at timestamp_ntz, decided long, overdue boolean")
 
 
-def _follow_case(key: tuple[str], parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Remember a case's first record and its statuses until its deadline passes; then alert if it isn't closed.
+def _judge(events: DataFrame, batch_id: int) -> DataFrame:
+    """Decide the cases whose deadline has passed at ``now``: was the last status before it a closed one?
 
-    Times are microseconds.  Statuses later than the deadline are not needed, so a decided case keeps none.
+    A case's first record gives the deadline and the first status; messages of the same time come after it.  A
+    decided case keeps that record only, with the batch that decided it.
     """
-    number, company, deadline, alert_at, *events, decided = state.get if state.exists else (None, None, None, None, [], [], [], False)
-    events = [*zip(*events)]
-    for part in parts:
-        for row in part.itertuples(index=False) if not decided else ():
-            if not row.is_record:
-                events += [(row.micros, row.id, row.is_closed)] if row.has_status else []
-            elif number is None or row.id < number:
-                events = [e for e in events if e[1] != BEFORE_ALL] + [(row.micros, BEFORE_ALL, row.is_closed)]
-                number, company, deadline = row.id, row.company, row.deadline_date
-                alert_at = None if pd.isna(row.due) else max(int(row.due), row.micros)
-    watermark = state.getCurrentWatermarkMs()
-    alert = False
-    if not decided and alert_at is not None:
-        is_closed = max(e for e in events if e[0] <= alert_at)[2]
-        if state.hasTimedOut or alert_at // 1000 <= watermark:
-            decided, alert, events = True, not is_closed, []
-        elif not is_closed:  # a closed case needs no timer unless a message opens it again
-            state.setTimeoutTimestamp(max(alert_at // 1000 - 1, watermark + 1))  # goes off once the watermark is later
-    at, ids, closed = ([*c] for c in zip(*events)) if events else ([], [], [])
-    state.update((number, company, deadline, alert_at, at, ids, closed, decided))
-    if alert:
-        yield pd.DataFrame({"protocol": [key[0]], "company": [company], "deadline_date": [deadline], "alert_at": [pd.Timestamp(alert_at, unit="us", tz="UTC")]})
+    of_case = Window.partitionBy("protocol")
+    first = F.min(F.when(F.col("is_record"), F.struct("id", "at", "company", "deadline_date"))).over(of_case)
+    events = events.withColumn("decided", F.max("decided").over(of_case)).withColumn("first", first)
+    midnight = F.date_add("first.deadline_date", 1).cast("timestamp_ntz")
+    events = events.withColumn("alert_at", F.when(midnight.isNotNull(), F.greatest(midnight, "first.at")))
+    is_first = F.col("is_record") & (F.col("id") == F.col("first.id"))
+    counts = (F.col("at") <= F.col("alert_at")) & (~F.col("is_record") | is_first)
+    status = F.struct("at", ~F.col("is_record"), "id", "is_closed")
+    last = F.max(F.when(counts, status)).over(of_case)
+    due = F.col("decided").isNull() & F.coalesce(F.col("alert_at") <= F.col("now"), F.lit(False))
+    events = events.withColumn("last", last).withColumn("due", due)
+    return events.where((F.col("decided").isNull() & ~F.col("due")) | is_first).select(
+        "protocol", "at", "id", "is_record", "is_closed", "company", "deadline_date", "alert_at",
+        F.when(F.col("due"), F.lit(batch_id)).otherwise(F.col("decided")).cast("long").alias("decided"),
+        F.when(F.col("due"), ~F.col("last.is_closed")).otherwise(F.col("overdue")).alias("overdue"))
 
 
 def alerts_to_table(spark: SparkSession, rows_dir: str, updates_dir: str, alerts_path: str, checkpoint: str, delay: str = "0 seconds") -> None:
     """Write one alert for each case that isn't closed when its response deadline has passed.
 
-    The clock is the latest time seen in either stream, less ``delay``: how late rows may come.  Each case has a timer
-    that goes off when the clock reaches the midnight after its deadline (or the time its record came, if later).
+    The clock is the latest time seen in either stream, less ``delay``: how late rows may come.  A case is decided once
+    the clock reaches the midnight after its deadline (or the time its record came, if later); rows that come later
+    change nothing.  Each batch joins the stored events of all cases and writes them again, decided ones as one row.
     """
+    alerts, followed, clock = (Versions(spark, path) for path in (alerts_path, f"{alerts_path}/cases", f"{alerts_path}/clock"))
+
+    def follow(batch: DataFrame, batch_id: int) -> None:
+        clock.write(batch.agg(F.max("at").alias("at")), batch_id)
+        now = clock.read("at timestamp_ntz", before=batch_id + 1).agg((F.max("at") - F.expr(f"INTERVAL {delay}")).alias("now"))
+        known = [*followed.folders(before=batch_id).values()][-1:]
+        known = spark.read.schema(EVENT).parquet(*known) if known else spark.createDataFrame([], EVENT)
+        events = known.unionByName(batch.where("is_record or has_status").drop("has_status"), allowMissingColumns=True)
+        folder = followed.new_folder()
+        _judge(events.crossJoin(F.broadcast(now)), batch_id).write.parquet(folder)
+        new = spark.read.schema(EVENT).parquet(folder).where((F.col("decided") == batch_id) & F.col("overdue"))
+        alerts.write(new.dropDuplicates(["protocol"]).select("protocol", "company", "deadline_date", "alert_at"), batch_id)
+        followed.record(batch_id, folder)
+
     def status(name: str) -> list[Column]:
         return [F.col(name).isNotNull().alias("has_status"), is_closed(F.col(name)).alias("is_closed")]
 
     records = complaint_stream(spark, rows_dir).select(
-        "protocol", F.col("loaded_at").cast("timestamp").alias("at"), F.lit(True).alias("is_record"), F.col("src_order").alias("id"), *status("status"),
+        "protocol", F.col("loaded_at").alias("at"), F.lit(True).alias("is_record"), F.col("src_order").alias("id"), *status("status"),
         "company", parse_day("response_deadline").alias("deadline_date"))
     messages = update_stream(spark, updates_dir).select(
-        "protocol", F.col("changed_at").cast("timestamp").alias("at"), F.lit(False).alias("is_record"), F.col("update_id").alias("id"), *status("status"),
+        "protocol", F.col("changed_at").alias("at"), F.lit(False).alias("is_record"), F.col("update_id").alias("id"), *status("status"),
         F.lit(None).cast("string").alias("company"), F.lit(None).cast("date").alias("deadline_date"))
-    events = records.unionByName(messages).withWatermark("at", delay)
-    events = events.withColumns({"micros": F.unix_micros("at"), "due": F.unix_micros(F.date_add("deadline_date", 1).cast("timestamp"))})
-    alerts = events.groupBy("protocol").applyInPandasWithState(_follow_case, ALERT, CASE, "append", GroupStateTimeout.EventTimeTimeout)
-    _run(alerts.writeStream.format("parquet").option("checkpointLocation", checkpoint).trigger(availableNow=True).start(alerts_path))
+    events = records.unionByName(messages)
+    _run(events.writeStream.foreachBatch(follow).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def overdue_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
-    return spark.read.schema(ALERT).parquet(alerts_path).withColumn("alert_at", F.col("alert_at").cast("timestamp_ntz"))
+    return Versions(spark, alerts_path).read(ALERT)

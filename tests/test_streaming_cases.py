@@ -107,3 +107,14 @@ def test_one_alert_for_each_case_open_at_its_deadline(spark, workdir):
     found = [tuple(r) for r in cases.overdue_alerts(spark, f"{workdir}/out").collect()]
     assert sorted(found) == sorted(expected)
     assert len(expected) >= 3
+
+
+def test_a_late_message_counts_until_its_case_is_decided(spark, workdir):
+    """Case A is closed by a message that comes after later ones of another case; B stays open."""
+    day = lambda n: START + dt.timedelta(days=n)
+    complaints(spark, [{"protocol": c, "status": "Open", "loaded_at": START, "response_deadline": "20/03/2024"} for c in "AB"]).write.parquet(f"{workdir}/rows/1")
+    arrivals = [("B", day(10), "Open"), ("A", day(5), "Closed"), ("B", day(30), "Closed"), ("A", day(6), "Open")]
+    for k, (case, at, status) in enumerate(arrivals):
+        messages(spark, [{"update_id": k, "protocol": case, "changed_at": at, "status": status}]).write.parquet(f"{workdir}/updates/{k}")
+        cases.alerts_to_table(spark, f"{workdir}/rows/*", f"{workdir}/updates/*", f"{workdir}/out", f"{workdir}/checkpoint")
+    assert [(r.protocol, r.alert_at) for r in cases.overdue_alerts(spark, f"{workdir}/out").collect()] == [("B", dt.datetime(2024, 3, 21))]

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from querela.functions.measures import rounded_ratio
 from querela.operators.numbering import number_integers, number_rows
+from querela.operators.repeated import split_repeated
 from querela.operators.versions import Versions, path_exists
 from querela.plans.reports import with_opening
 from querela.schema import COMPLAINT_SCHEMA
@@ -42,6 +43,13 @@ def first_records(rows: DataFrame, columns: list[str]) -> DataFrame:
     return rows.groupBy("protocol").agg(first).select("protocol", *[F.col(f"first.{c}").alias(c) for c in columns])
 
 
+def latest_records(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """``protocol``, ``src_order`` and the given columns of each case's last record (largest ``src_order``)."""
+    once, several = split_repeated(rows.select("protocol", "src_order", *columns), ["protocol"])
+    last = several.groupBy("protocol").agg(F.max(F.struct("src_order", *columns)).alias("last"))
+    return once.union(last.select("protocol", "last.*"))
+
+
 # --------------------------------------------------------------------------- current state
 
 def _stamp() -> Column:
@@ -53,13 +61,15 @@ def base_state(rows: DataFrame) -> DataFrame:
 
     Each field carries a NULL stamp, meaning "from the record, not a message".
     """
-    latest = rows.groupBy("protocol").agg(
-        F.max(F.struct("src_order", "company", *STATE_FIELDS)).alias("_r"))
-    cols = [F.col("protocol"), F.col("_r.company").alias("company")]
+    return _without_changes(latest_records(rows, ["company", *STATE_FIELDS]))
+
+
+def _without_changes(records: DataFrame) -> DataFrame:
+    cols = [F.col("protocol"), F.col("company")]
     for f in STATE_FIELDS:
-        cols += [F.col(f"_r.{f}").alias(f), F.lit(None).cast("struct<at:timestamp_ntz,id:bigint>").alias(f"{f}_stamp")]
+        cols += [F.col(f), F.lit(None).cast("struct<at:timestamp_ntz,id:bigint>").alias(f"{f}_stamp")]
     cols += [F.lit(None).cast("timestamp_ntz").alias("last_changed_at"), F.lit(0).cast("long").alias("updates_applied")]
-    return latest.select(*cols)
+    return records.select(*cols)
 
 
 def merge_changes(state: DataFrame, messages: DataFrame, applied: DataFrame | None = None
@@ -75,6 +85,11 @@ def merge_changes(state: DataFrame, messages: DataFrame, applied: DataFrame | No
     msgs = distinct_messages(messages).join(state.select("protocol"), "protocol", "left_semi")
     if applied is not None:
         msgs = msgs.join(applied.select("update_id"), "update_id", "left_anti")
+    return _with_newest(state, msgs), msgs.select("update_id")
+
+
+def _with_newest(state: DataFrame, msgs: DataFrame) -> DataFrame:
+    """The state after distinct, new messages of known cases."""
     latest = [F.max(F.when(F.col(f).isNotNull(), F.struct(_stamp().alias("s"), F.col(f).alias("v")))).alias(f"_n_{f}")
               for f in STATE_FIELDS]
     per_case = msgs.groupBy("protocol").agg(*latest, F.count("*").alias("_n"), F.max("changed_at").alias("_last"))
@@ -87,7 +102,7 @@ def merge_changes(state: DataFrame, messages: DataFrame, applied: DataFrame | No
                  F.when(take_new, new["s"]).otherwise(F.col(f"{f}_stamp")).alias(f"{f}_stamp")]
     cols += [F.greatest("last_changed_at", "_last").alias("last_changed_at"),
              (F.col("updates_applied") + F.coalesce("_n", F.lit(0))).cast("long").alias("updates_applied")]
-    return joined.select(*cols), msgs.select("update_id")
+    return joined.select(*cols)
 
 
 def public_state(state: DataFrame) -> DataFrame:
@@ -229,7 +244,7 @@ class CaseStateTable:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.versions = spark, Versions(spark, path)
-        self.state_schema = base_state(spark.createDataFrame([], COMPLAINT_SCHEMA)).schema
+        self.state_schema = _without_changes(spark.createDataFrame([], COMPLAINT_SCHEMA)).schema
 
     def create(self, rows: DataFrame, cases_per_bucket: int = CASES_PER_BUCKET) -> None:
         """Store the latest record of each case; the number of buckets follows the number of cases."""
@@ -287,7 +302,7 @@ class CaseStateTable:
         known, touched = messages.where("known").drop("known"), holding(messages)
         if touched:
             changed = holding(known)
-            state = merge_changes(self._read([buckets[b][0] for b in changed], self.state_schema), known)[0] if changed else None
+            state = _with_newest(self._read([buckets[b][0] for b in changed], self.state_schema), known) if changed else None
             before = self._read([buckets[b][1] for b in touched], HANDLED_SCHEMA)
             self._publish(buckets, state, changed, before.unionByName(messages.select(before.columns)), touched)
         return known.count()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from querela.functions import parse_day
-from querela.operators.changes import STATE_FIELDS
+from querela.operators.changes import STATE_FIELDS, latest_records
 from querela.operators.conform import company_registry_ids, conform_locations
 from querela.operators.versions import Versions
 from querela.schema import COMPLAINT_COLUMNS
@@ -34,11 +34,11 @@ def current_cases(rows: DataFrame, updates: DataFrame, registry: DataFrame, muni
 
 def cases_as_records(rows: DataFrame, updates: DataFrame) -> DataFrame:
     """One complaint record per case: its latest, with every field that later messages gave a value."""
-    latest = rows.groupBy("protocol").agg(F.max(F.struct("src_order", *[c for c in COMPLAINT_COLUMNS if c not in ("src_order", "protocol")])).alias("r"))
+    latest = latest_records(rows, [c for c in COMPLAINT_COLUMNS if c not in ("src_order", "protocol")])
     newest = updates.groupBy("protocol").agg(*[
         F.max(F.when(F.col(f).isNotNull(), F.struct("changed_at", "update_id", f)))[f].alias(f"new_{f}") for f in STATE_FIELDS])
-    merged = {f: F.coalesce(f"new_{f}", f"r.{f}") for f in STATE_FIELDS} | {"protocol": F.col("protocol")}
-    return latest.join(newest, "protocol", "left").select(*[merged.get(c, F.col(f"r.{c}")).alias(c) for c in COMPLAINT_COLUMNS])
+    merged = {f: F.coalesce(f"new_{f}", f) for f in STATE_FIELDS}
+    return latest.join(newest, "protocol", "left").select(*[merged.get(c, F.col(c)).alias(c) for c in COMPLAINT_COLUMNS])
 
 
 ENTRY = "protocol string, field string, newest struct<at: timestamp_ntz, id: bigint, value: string>"

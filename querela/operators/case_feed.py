@@ -10,6 +10,7 @@ from querela.operators.changes import STATE_FIELDS, latest_records
 from querela.operators.conform import company_registry_ids, conform_locations
 from querela.operators.versions import Versions
 from querela.schema import COMPLAINT_COLUMNS
+from querela.session import stored
 
 
 def current_cases(rows: DataFrame, updates: DataFrame, registry: DataFrame, municipalities: DataFrame) -> DataFrame:
@@ -41,15 +42,16 @@ def cases_as_records(rows: DataFrame, updates: DataFrame) -> DataFrame:
     return latest.join(newest, "protocol", "left").select(*[merged.get(c, F.col(c)).alias(c) for c in COMPLAINT_COLUMNS])
 
 
-ENTRY = "protocol string, field string, newest struct<at: timestamp_ntz, id: bigint, value: string>"
+VALUE = "struct<at: timestamp_ntz, id: bigint, value: string>"
+CASE = ", ".join(["protocol string", *[f"{f} {VALUE}" for f in STATE_FIELDS]])
 CHANGE = "delivery_name string, protocol string, field string, old_value string, new_value string"
 
 
 class CaseFeed:
     """Stored case state that takes deliveries of change messages and tells what each of them changed.
 
-    The state holds one entry per case and field with the time and id of the message it came from.  An offer
-    of deliveries writes the entries it renews and the changes it made to one folder, which counts once logged.
+    The state holds each field's value with the time and id of the message it came from.  An offer of
+    deliveries writes the values it renews and the changes it made to one folder, which counts once logged.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -60,21 +62,19 @@ class CaseFeed:
 
     def create(self, rows: DataFrame) -> None:
         """Begin with the latest record of each case."""
-        latest = rows.groupBy("protocol").agg(F.max(F.struct("src_order", *STATE_FIELDS)).alias("r"))
-        none = F.struct(F.lit(None).cast("timestamp_ntz").alias("at"), F.lit(None).cast("long").alias("id"))
-        entries = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f"r.{f}").cast("string").alias("value")) for f in STATE_FIELDS])
-        entries = latest.select("protocol", F.explode(entries).alias("e"), none.alias("none"))
-        self._publish(entries.select("protocol", "e.field", F.struct("none.at", "none.id", "e.value").alias("newest")), self.spark.createDataFrame([], CHANGE))
+        value = lambda f: F.struct(F.lit(None).cast("timestamp_ntz").alias("at"), F.lit(None).cast("long").alias("id"), F.col(f).cast("string").alias("value"))
+        self._publish(latest_records(rows, STATE_FIELDS).select("protocol", *[value(f).alias(f) for f in STATE_FIELDS]), self.spark.createDataFrame([], CHANGE))
 
-    def _publish(self, entries: DataFrame, changes: DataFrame) -> None:
+    def _publish(self, cases: DataFrame, changes: DataFrame) -> None:
         folder = self.versions.new_folder()
-        entries.write.parquet(f"{folder}/state")
+        cases.write.parquet(f"{folder}/state")
         changes.write.parquet(f"{folder}/changes")
         self.versions.record(self.versions.next_number(), folder)
 
     def state(self) -> DataFrame:
         """``protocol``, ``field`` and its ``newest`` value with time and message id (none: from the record)."""
-        return self._read("state", ENTRY).groupBy("protocol", "field").agg(F.max("newest").alias("newest"))
+        cases = self._read("state", CASE).groupBy("protocol").agg(*[F.max(f).alias(f) for f in STATE_FIELDS])
+        return cases.select("protocol", F.inline(F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("newest")) for f in STATE_FIELDS])))
 
     def changes(self) -> DataFrame:
         """Every value that a delivery changed."""
@@ -83,26 +83,26 @@ class CaseFeed:
     def offer(self, updates: DataFrame, deliveries: DataFrame) -> None:
         """Take any number of deliveries, in the order of their arrival, in one pass.
 
-        Messages are first reduced to the newest value per case, field and delivery; the newest so far is then
+        Messages are first reduced to the newest values per case and delivery; the newest so far are then
         carried from delivery to delivery.  So a busy case costs no more than its deliveries, late messages
         never replace newer ones, and deliveries offered again change nothing.
         """
         order = F.row_number().over(Window.orderBy("at", "delivery_name"))  # one row per delivery
-        named = deliveries.groupBy("delivery_name").agg(F.min("delivered_at").alias("at")).select("delivery_name", order.alias("number"))
+        named = F.broadcast(deliveries.groupBy("delivery_name").agg(F.min("delivered_at").alias("at")).select("delivery_name", order.alias("number")))
         first = deliveries.join(named, "delivery_name").groupBy("update_id").agg(F.min("number").alias("number"))
-        values = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).cast("string").alias("value")) for f in STATE_FIELDS])
-        messages = updates.select("protocol", "update_id", "changed_at", F.explode(values).alias("v")).where("v.value is not null")
-        newest = F.max(F.struct(F.col("changed_at").alias("at"), F.col("update_id").alias("id"), F.col("v.value").alias("value")))
-        offered = messages.join(first, "update_id").groupBy("protocol", "v.field", "number").agg(newest.alias("newest"))
-        known = self.state().join(offered.select("protocol", "field").distinct(), ["protocol", "field"], "left_semi")
-
-        by_field = Window.partitionBy("protocol", "field").orderBy("number")
-        carried = known.select("protocol", "field", F.lit(0).alias("number"), "newest").unionByName(offered)
-        carried = carried.select("protocol", "field", "number", F.max("newest").over(by_field).alias("now"),
-                                 F.max("newest").over(by_field.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
-                                 F.min("number").over(by_field).alias("known"))
+        value = lambda f: F.when(F.col(f).isNotNull(), F.struct(F.col("changed_at").alias("at"), F.col("update_id").alias("id"), F.col(f).cast("string").alias("value")))
+        messages = updates.select("protocol", "update_id", "changed_at", *STATE_FIELDS).join(first, "update_id")
+        offered = messages.groupBy("protocol", "number").agg(*[F.max(value(f)).alias(f) for f in STATE_FIELDS])
+        known = self._read("state", CASE).join(updates.select("protocol").distinct(), "protocol", "left_semi")
+
+        by_case = Window.partitionBy("protocol").orderBy("number")
+        earlier = by_case.rowsBetween(Window.unboundedPreceding, -1)
+        carried = known.withColumn("number", F.lit(0)).unionByName(offered)
+        fields = [F.struct(F.lit(f).alias("field"), F.max(f).over(by_case).alias("now"), F.max(f).over(earlier).alias("before")) for f in STATE_FIELDS]
+        carried = carried.select("protocol", "number", F.min("number").over(by_case).alias("known"), F.array(*fields).alias("fields"))
         carried = carried.where("known = 0 and number > 0")  # cases without a record are left out
-        renewed = carried.where("not now <=> before").groupBy("protocol", "field").agg(F.max("now").alias("newest"))
-        changed = carried.where("not now.value <=> before.value").join(named, "number").select(
+        news = stored(carried.select("protocol", "number", F.inline("fields")).where("not now <=> before"), "news")
+        renewed = news.groupBy("protocol").agg(*[F.max(F.when(F.col("field") == f, F.col("now"))).alias(f) for f in STATE_FIELDS])
+        changed = news.where("not now.value <=> before.value").join(named, "number").select(
             "delivery_name", "protocol", "field", F.col("before.value").alias("old_value"), F.col("now.value").alias("new_value"))
         self._publish(renewed, changed)

@@ -198,7 +198,7 @@ def append_new_deliveries(spark: SparkSession, offered: DataFrame, silver_path:
                 .join(loaded.select("source_file", F.lit(False).alias("_loaded")), "source_file", "left")
                 .select("source_file", "n", F.col("_loaded").isNull().alias("_new"))
                 .persist())
-    fresh = per_file.where("_new").select("source_file")
+    fresh = F.broadcast(per_file.where("_new").select("source_file"))  # one row per file
     new_rows = offered.join(fresh, "source_file", "left_semi")
     (new_rows.select(*[c for c in offered.columns if c != "source_file"], F.lit(load_id).alias("load_id"),
                      "source_file")

@@ -59,12 +59,14 @@ def normalize_headers(raw: list[str | None], reserved: frozenset[str] = frozense
 def file_headers(spark: SparkSession, paths: str | list[str], sep: str, encoding: str) -> dict[tuple[str, ...], list[str]]:
     """The header rows of all delivered files, each with the files that have it.
 
-    Spark finds every file's first line; the driver receives one line per file.
+    Spark finds every file's first line; the driver receives one line per file.  The lines' positions are compared
+    first, so that no text is sorted.
     """
     lines = (spark.read.option("recursiveFileLookup", "true").option("encoding", encoding).text(paths)
              .select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("at"),
                      F.monotonically_increasing_id().alias("line")))
-    first = lines.where("at = 0").groupBy("file").agg(F.min_by("value", "line").alias("header"))
+    lines = lines.where("at = 0")
+    first = lines.join(F.broadcast(lines.groupBy("file").agg(F.min("line").alias("line"))), ["file", "line"]).withColumnRenamed("value", "header")
     layouts: dict[tuple[str, ...], list[str]] = {}
     for row in first.orderBy("file").collect():
         layouts.setdefault(tuple(next(csv.reader([row.header.lstrip("\ufeff")], delimiter=sep))), []).append(unquote(row.file))

@@ -10,6 +10,7 @@ from __future__ import annotations
 import csv
 import re
 import unicodedata
+import uuid
 from functools import reduce
 from urllib.parse import unquote
 
@@ -111,8 +112,13 @@ def write_delivered_csv(df: DataFrame, path: str, headers: list[str], file_colum
     Values are written exactly (no trimming); used to produce deliveries in
     the intake format.
     """
-    renamed = df.withColumn("_delivery", df[file_column]).toDF(*headers, "_delivery")
-    writer = renamed.repartition("_delivery").write
+    # Records move to their file as one text each, which takes half the room of a row of many columns.
+    as_text = {"sep": ";", "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+               "timestampNTZFormat": TIMESTAMP_NTZ_FORMAT, "multiLine": "true", "mode": "FAILFAST", "nullValue": uuid.uuid4().hex}
+    dealt = df.select(df[file_column].alias("_delivery"), F.to_csv(F.struct("*"), as_text).alias("record")).repartition("_delivery")
+    values = ", ".join(f"c{k} string" for k in range(len(headers)))
+    renamed = dealt.select(F.from_csv("record", values, as_text).alias("value"), "_delivery").select("value.*", "_delivery").toDF(*headers, "_delivery")
+    writer = renamed.write
     if null_value is not None:
         writer = writer.option("nullValue", null_value)
     (writer.mode("errorifexists").partitionBy("_delivery")

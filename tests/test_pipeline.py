@@ -87,6 +87,18 @@ def test_files_are_read_by_their_own_header(spark, workdir):
         read_delivered_csv(spark, f"{workdir}/in", COMPLAINT_SCHEMA)
 
 
+def test_records_move_to_their_file_as_one_text_each(spark, workdir, monkeypatch):
+    odd = ["", None, " a ", '"', 'x;"y"', "a\\", "\\\"", "#a", "a\nb"]  # made up for the test
+    rows = complaints(spark, [{"city": text, "source_file": f"f{k % 2}", "rating": k} for k, text in enumerate(odd)])
+    moved, kind = [], type(rows)
+    repartition = kind.repartition
+    monkeypatch.setattr(kind, "repartition", lambda df, *to: moved.append(len(df.columns)) or repartition(df, *to))
+    write_delivered_csv(rows, f"{workdir}/in", COMPLAINT_COLUMNS, null_value="\\N")
+    assert moved == [2]  # the file and the record
+    found = read_delivered_csv(spark, f"{workdir}/in", COMPLAINT_SCHEMA, multi_line=True, null_value="\\N")
+    assert sorted(found.collect()) == sorted(rows.collect())
+
+
 def test_csv_dialect_and_declared_types(spark, workdir):
     header = ";".join(" " + c.replace("_", " ").title() + " " for c in COMPLAINT_COLUMNS)
     values = {c: "" for c in COMPLAINT_COLUMNS}
